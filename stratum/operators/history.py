@@ -23,27 +23,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.functions.expressions import any_null, none_null
 from stratum.operators.merge import KeyConflictError
 
 
+def _keys(key_columns: str | Sequence[str]) -> list[str]:
+    return [key_columns] if isinstance(key_columns, str) else list(key_columns)
+
+
 def _per_key_and_run(
-    history: DataFrame, run_column: str, key_column: str
+    history: DataFrame, run_column: str, key_column: str | Sequence[str]
 ) -> DataFrame:
     """One row per (key, run) with the smallest and largest row of that pair.
 
     Two different rows for one key in one run show as ``_lo != _hi``.
     """
-    others = [c for c in history.columns if c not in (run_column, key_column)]
+    keys = _keys(key_column)
+    others = [c for c in history.columns if c != run_column and c not in keys]
     row = F.struct(*[F.col(c) for c in others])
     return (
-        history.where(F.col(key_column).isNotNull())
-        .groupBy(key_column, run_column)
+        history.where(none_null(keys))
+        .groupBy(*keys, run_column)
         .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     )
 
 
 def first_conflicting_run(
-    history: DataFrame, run_column: str, key_column: str
+    history: DataFrame, run_column: str, key_column: str | Sequence[str]
 ) -> str | None:
     """The oldest run that holds one non-NULL key in two different rows."""
     pairs = _per_key_and_run(history, run_column, key_column)
@@ -52,20 +58,20 @@ def first_conflicting_run(
 
 
 def assert_runs_unambiguous(
-    history: DataFrame, run_column: str, key_column: str
+    history: DataFrame, run_column: str, key_column: str | Sequence[str]
 ) -> None:
     """Raise :class:`KeyConflictError` naming the first ambiguous run."""
     run = first_conflicting_run(history, run_column, key_column)
     if run is not None:
         raise KeyConflictError(
-            f"run {run} holds one {key_column} in two different rows"
+            f"run {run} holds one {', '.join(_keys(key_column))} in two different rows"
         )
 
 
 def replay_history(
     history: DataFrame,
     run_column: str,
-    key_column: str,
+    key_column: str | Sequence[str],
     upto_run: str | None = None,
     keep_null_keys: bool = True,
     check_conflicts: bool = True,
@@ -82,13 +88,14 @@ def replay_history(
     if check_conflicts:
         assert_runs_unambiguous(history, run_column, key_column)
     columns = history.columns
-    others = [c for c in columns if c not in (run_column, key_column)]
-    pairs = _per_key_and_run(history, run_column, key_column)
+    keys = _keys(key_column)
+    others = [c for c in columns if c != run_column and c not in keys]
+    pairs = _per_key_and_run(history, run_column, keys)
     winners = (
-        pairs.groupBy(key_column)
+        pairs.groupBy(*keys)
         .agg(F.max(F.struct(F.col(run_column), F.col("_hi"))).alias("_w"))
         .select(
-            F.col(key_column),
+            *[F.col(k) for k in keys],
             F.col(f"_w.{run_column}").alias(run_column),
             *[F.col(f"_w._hi.{c}").alias(c) for c in others],
         )
@@ -96,7 +103,7 @@ def replay_history(
     )
     if not keep_null_keys:
         return winners
-    unkeyed = history.where(F.col(key_column).isNull()).dropDuplicates()
+    unkeyed = history.where(any_null(keys)).dropDuplicates()
     return winners.unionByName(unkeyed)
 
 
