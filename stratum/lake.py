@@ -110,7 +110,7 @@ class Lake:
 # Versioned tables
 
 
-def _version_dirs(spark: SparkSession, lake: Lake, database: str, table: str) -> list[str]:
+def version_dirs(spark: SparkSession, lake: Lake, database: str, table: str) -> list[str]:
     """Version folders ``{number}`` or ``{number}-{run tag}``, oldest first."""
     names = [
         d for d in list_dirs(spark, lake.versions_path(database, table))
@@ -134,9 +134,9 @@ def current_version_path(
     """
     base = lake.versions_path(database, table)
     limit = run_tag(before_run) if before_run is not None else None
-    for version in reversed(_version_dirs(spark, lake, database, table)):
+    for version in reversed(version_dirs(spark, lake, database, table)):
         tag = version.split("-", 1)[1] if "-" in version else None
-        if limit is not None and tag is not None and tag >= limit:
+        if limit is not None and tag is not None and tag.isdigit() and tag >= limit:
             continue
         path = f"{base}/{version}"
         if path_exists(spark, f"{path}/_SUCCESS"):
@@ -162,18 +162,22 @@ def write_version(
     df: DataFrame,
     partition_by: list[str] | None = None,
     run_time=None,
+    tag: str | None = None,
 ) -> str:
     """Write ``df`` as the next version of a table and point its name at it.
 
     The previous version stays untouched until the new one has committed, so
     ``df`` may read the table it replaces.  ``run_time`` tags the version
-    with the run that wrote it.
+    with the run that wrote it; ``tag`` sets another tag (such as a stream's
+    batch id).
     """
-    versions = _version_dirs(spark, lake, database, table)
+    versions = version_dirs(spark, lake, database, table)
     number = int(versions[-1].split("-", 1)[0]) + 1 if versions else 1
     name = f"{number:0{_VERSION_WIDTH}d}"
     if run_time is not None:
-        name = f"{name}-{run_tag(run_time)}"
+        tag = run_tag(run_time)
+    if tag is not None:
+        name = f"{name}-{tag}"
     path = f"{lake.versions_path(database, table)}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -269,12 +269,13 @@ def landing_to_bronze(ctx: LoadContext, row: Mapping, runs: list[str] | None = N
 
 
 def _current_bronze(ctx: LoadContext, row: Mapping) -> DataFrame:
+    """This run's bronze batch, read from its snapshot folder in the lake."""
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
     path = ctx.lake.snapshot_path("bronze", domain, classification, table, ctx.run_time)
-    database = ctx.lake.layer_database("bronze", domain, classification)
-    if glob_paths(ctx.spark, f"{path}/_SUCCESS"):
-        register_view(ctx.spark, database, table, path)
-    return ctx.spark.table(f"{database}.{table}")
+    if not glob_paths(ctx.spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"no bronze batch of {table} for run {stamp_of(ctx.run_time)}")
+    register_view(ctx.spark, ctx.lake.layer_database("bronze", domain, classification), table, path)
+    return ctx.spark.read.parquet(path)
 
 
 @_logged("silver")
@@ -357,7 +358,10 @@ def silver_to_gold(ctx: LoadContext, row: Mapping, silver: DataFrame | None = No
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
     job = resolve_gold_job(row["notebook_name"])
     if silver is None:
-        silver = spark.table(lake.layer_name("silver", domain, classification, table))
+        silver_db = lake.layer_database("silver", domain, classification)
+        silver = read_current(spark, lake, silver_db, table)
+        if silver is None:
+            raise FileNotFoundError(f"no silver version of {table} in the lake")
     observation = Observation(f"gold_{table}")
     gold = job(silver).observe(observation, F.count(F.lit(1)).alias("rows"))
     database = lake.layer_database("gold", domain, classification)

@@ -81,3 +81,17 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ctx = new_context(spark, tables_dir)
     return jobs.medallion_load(ctx, on_failure="continue")
+
+
+SOURCE_TO_LANDING_SQL = """
+SELECT * FROM order_header
+WHERE updated_at > (SELECT last_ingested_time FROM meta_data
+                    WHERE is_active = 1 AND Layer = 'bronze' AND table_name = 'order_header')
+"""
+
+CUSTOMER_FULL_LOAD_SQL = """
+SELECT *, TIMESTAMP '2024-07-01 06:05:00' AS inserttimestamp,
+       (SELECT source_system FROM meta_data WHERE is_active = 1
+          AND Layer = 'LandingToBronze' AND table_name = 'customer_master') AS source_system_name
+FROM customer_master
+"""
