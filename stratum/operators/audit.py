@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions.expressions import canonical_layer, canonical_table, layer_rank
+from stratum.functions.expressions import canonical_layer, canonical_table, layer_rank, ts_lit
 
 # The ten fields of a load record, in log order; also the keys of its JSON form.
 RECORD_FIELDS = (
@@ -114,8 +114,6 @@ def status_messages(log: DataFrame) -> DataFrame:
 
 def freshness(log: DataFrame, as_of) -> DataFrame:
     """Last attempt, last success and hours since success per table and layer."""
-    from stratum.functions.expressions import ts_lit
-
     grouped = log.groupBy(
         canonical_table(F.col("table_name")).alias("table_name"),
         canonical_layer(F.col("Layer")).alias("layer"),

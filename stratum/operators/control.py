@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions.expressions import INCREMENTAL, LAYER_STAGES, canonical_table
+from stratum.functions.expressions import INCREMENTAL, LAYER_STAGES, canonical_table, ts_lit
 from stratum.operators.audit import LANDING_LAYERS, restored_marks
 from stratum.operators.quality import reason_array
 
@@ -116,8 +116,6 @@ def validation_reasons(control: DataFrame) -> DataFrame:
 
 def stale_tables(control: DataFrame, log: DataFrame, as_of, days: int = 3) -> DataFrame:
     """Active landing control rows without a successful load in the last days."""
-    from stratum.functions.expressions import ts_lit
-
     t = ts_lit(as_of)
     since = t - F.expr(f"INTERVAL {int(days)} DAYS")
     successes = (
