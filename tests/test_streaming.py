@@ -19,12 +19,15 @@ RUNS = [dt.datetime(2024, 1, day, 6, 5) for day in (1, 2, 3, 4)]
 
 
 def _land(spark, small_dir, lake, runs):
-    """Land slices of the landed history as separate runs (with a repeated row)."""
-    landed = spark.read.parquet(f"{small_dir}/order_landed.parquet").drop("run_stamp")
-    for index, when in enumerate(runs):
-        part = landed.where(F.pmod(F.col("order_no").substr(-2, 2).cast("int"), F.lit(4)) == index)
+    """Land the first landed runs again, each under a new run time, plus one repeat."""
+    history = spark.read.parquet(f"{small_dir}/order_landed.parquet")
+    stamps = [r[0] for r in history.select("run_stamp").distinct().orderBy("run_stamp").take(4)]
+    for stamp, when in zip(stamps, RUNS):
+        if when not in runs:
+            continue
+        part = history.where(F.col("run_stamp") == stamp).drop("run_stamp")
         landing_write(part.unionAll(part.limit(1)), lake, "s", "g", "orders", when)
-    return landed.schema
+    return history.drop("run_stamp").schema
 
 
 def _stream(spark, lake, schema):
