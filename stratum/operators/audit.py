@@ -350,3 +350,33 @@ def mark_range_issues(log: DataFrame) -> DataFrame:
         "table_name", "timestamp", "watermark_from", "watermark_to", "prev_watermark_to",
         issue.alias("issue"),
     ).where(F.col("issue").isNotNull())
+
+
+def layer_count_gaps(log: DataFrame) -> DataFrame:
+    """Daily runs whose silver batch size differs from what landing loaded.
+
+    Per table (trimmed, lower-cased) and calendar day with successful rows of
+    both stages, the landing rows (``bronze``/``landing``) are compared with
+    the silver batch rows; a difference means rows were lost or added
+    between the layers, or a stage ran on another day's batch.
+    """
+    ok = log.where(F.col("success"))
+    per_run = ok.groupBy(
+        canonical_table(F.col("table_name")).alias("table_name"),
+        F.to_date("timestamp").alias("run_date"),
+    ).agg(
+        F.sum(F.when(F.col("Layer").isin(*LANDING_LAYERS), F.col("Total_row_count"))).alias(
+            "landing_rows"
+        ),
+        F.sum(F.when(F.col("Layer") == "silver", F.col("Total_row_count"))).alias("silver_rows"),
+        F.count_if(F.col("Layer").isin(*LANDING_LAYERS)).alias("_landing_loads"),
+        F.count_if(F.col("Layer") == "silver").alias("_silver_loads"),
+    )
+    both = per_run.where((F.col("_landing_loads") > 0) & (F.col("_silver_loads") > 0))
+    return both.where(~F.col("landing_rows").eqNullSafe(F.col("silver_rows"))).select(
+        "table_name",
+        "run_date",
+        F.col("landing_rows").cast("bigint").alias("landing_rows"),
+        F.col("silver_rows").cast("bigint").alias("silver_rows"),
+        (F.col("silver_rows") - F.col("landing_rows")).cast("bigint").alias("difference"),
+    )

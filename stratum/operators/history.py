@@ -9,11 +9,11 @@ whole backlog is computed in one pass instead of one merge per run:
 * rows with a NULL key never match, so every distinct NULL-key row of every
   run survives.
 
-The per-key winner is found with aggregations rather than a window: rows are
-first reduced to one per (key, run) and the latest run per key is then a
-``max`` over a struct led by the run column.  Both aggregations combine
-map-side, so a key that holds a large share of the rows costs one row per
-map task in the shuffle instead of landing whole in a single task.
+The per-key winner is found with an aggregation rather than a window: the
+latest run per key is a ``max`` over a struct led by the run column.  The
+aggregation combines map-side, so a key that holds a large share of the rows
+costs one row per map task in the shuffle instead of landing whole in a
+single task.
 """
 
 from __future__ import annotations
@@ -31,30 +31,39 @@ def _keys(key_columns: str | Sequence[str]) -> list[str]:
     return [key_columns] if isinstance(key_columns, str) else list(key_columns)
 
 
-def _per_key_and_run(
+def _row_fingerprints(columns: Sequence[str]) -> list[F.Column]:
+    """Two independent 64/32-bit hashes of a row, NULL positions included.
+
+    Spark's hash functions skip NULL inputs, so the NULL indicators are hashed
+    too; otherwise rows differing only in which column is NULL would agree.
+    """
+    parts = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*parts), F.hash(*parts)]
+
+
+def first_conflicting_run(
     history: DataFrame, run_column: str, key_column: str | Sequence[str]
-) -> DataFrame:
-    """One row per (key, run) with the smallest and largest row of that pair.
+) -> str | None:
+    """The oldest run that holds one non-NULL key in two different rows.
 
-    Two different rows for one key in one run show as ``_lo != _hi``.
+    Rows are compared through two independent hashes aggregated per
+    (key, run) -- fixed-width values, so Spark uses hash aggregation that
+    combines map-side -- and a pair whose smallest and largest fingerprints
+    differ holds two different rows.
     """
     keys = _keys(key_column)
     others = [c for c in history.columns if c != run_column and c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
-    return (
+    h1, h2 = _row_fingerprints(others)
+    pairs = (
         history.where(none_null(keys))
         .groupBy(*keys, run_column)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        .agg(
+            F.min(h1).alias("_a1"), F.max(h1).alias("_b1"),
+            F.min(h2).alias("_a2"), F.max(h2).alias("_b2"),
+        )
     )
-
-
-def first_conflicting_run(
-    history: DataFrame, run_column: str, key_column: str | Sequence[str]
-) -> str | None:
-    """The oldest run that holds one non-NULL key in two different rows."""
-    pairs = _per_key_and_run(history, run_column, key_column)
-    row = pairs.where(F.col("_lo") != F.col("_hi")).agg(F.min(run_column)).collect()[0]
-    return row[0]
+    differs = (F.col("_a1") != F.col("_b1")) | (F.col("_a2") != F.col("_b2"))
+    return pairs.where(differs).agg(F.min(run_column)).collect()[0][0]
 
 
 def assert_runs_unambiguous(
@@ -82,6 +91,10 @@ def replay_history(
     ``keep_null_keys`` false, rows whose key is NULL are dropped instead of
     accumulating.  With ``check_conflicts`` the history is checked first and
     an ambiguous run raises :class:`KeyConflictError`.
+
+    Once no run holds a key in two different rows, the surviving row of a
+    key is simply the largest (run, row) struct of that key: one aggregation
+    that combines map-side, however many runs or copies a key has.
     """
     if upto_run is not None:
         history = history.where(F.col(run_column) <= F.lit(upto_run))
@@ -90,14 +103,13 @@ def replay_history(
     columns = history.columns
     keys = _keys(key_column)
     others = [c for c in columns if c != run_column and c not in keys]
-    pairs = _per_key_and_run(history, run_column, keys)
     winners = (
-        pairs.groupBy(*keys)
-        .agg(F.max(F.struct(F.col(run_column), F.col("_hi"))).alias("_w"))
+        history.where(none_null(keys))
+        .groupBy(*keys)
+        .agg(F.max(F.struct(F.col(run_column), *[F.col(c) for c in others])).alias("_w"))
         .select(
             *[F.col(k) for k in keys],
-            F.col(f"_w.{run_column}").alias(run_column),
-            *[F.col(f"_w._hi.{c}").alias(c) for c in others],
+            *[F.col(f"_w.{c}").alias(c) for c in [run_column, *others]],
         )
         .select(*columns)
     )

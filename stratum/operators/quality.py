@@ -62,19 +62,23 @@ def reason_array(checks: Mapping[str, Column]) -> Column:
 
 def exact_repeat_reasons(
     df: DataFrame,
-    null_checks: Mapping[str, str],
+    null_checks: Mapping[str, str | Column],
     repeat_reason: str = "repeated_row",
 ) -> DataFrame:
     """Every row with its sorted list of reasons.
 
-    ``null_checks`` maps a reason to a column that must not be NULL.  Every
-    copy beyond the first of a row identical in all columns (NULLs equal) also
-    gets ``repeat_reason``.  Identical copies are interchangeable, so rows are
-    counted per distinct value and re-expanded.
+    ``null_checks`` maps a reason to a column that must not be NULL, or to a
+    condition that flags the row.  Every copy beyond the first of a row
+    identical in all columns (NULLs equal) also gets ``repeat_reason``.
+    Identical copies are interchangeable, so rows are counted per distinct
+    value and re-expanded.
     """
     columns = df.columns
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    checks = {name: F.col(column).isNull() for name, column in null_checks.items()}
+    checks = {
+        name: F.col(check).isNull() if isinstance(check, str) else check
+        for name, check in null_checks.items()
+    }
     first = counted.select(*columns, reason_array(checks).alias("reasons"), F.lit(1).alias("_n"))
     with_repeat = dict(checks)
     with_repeat[repeat_reason] = F.lit(True)

@@ -278,3 +278,25 @@ i AS (
 SELECT table_name, timestamp, watermark_from, watermark_to, prev_watermark_to, issue
 FROM i WHERE issue IS NOT NULL
 """
+
+
+def layer_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily runs where silver did not receive the rows landing loaded."""
+    return ops.layer_count_gaps(_log(spark, tables_dir))
+
+
+LAYER_COUNT_RECONCILIATION_SQL = """
+WITH r AS (
+  SELECT lower(trim(table_name)) AS table_name, CAST(timestamp AS DATE) AS run_date,
+         sum(Total_row_count) FILTER (WHERE Layer IN ('bronze', 'landing')) AS landing_rows,
+         sum(Total_row_count) FILTER (WHERE Layer = 'silver') AS silver_rows,
+         count(*) FILTER (WHERE Layer IN ('bronze', 'landing')) AS landing_loads,
+         count(*) FILTER (WHERE Layer = 'silver') AS silver_loads
+  FROM ingestion_log WHERE success GROUP BY 1, 2
+)
+SELECT table_name, run_date, landing_rows::BIGINT AS landing_rows,
+       silver_rows::BIGINT AS silver_rows, (silver_rows - landing_rows)::BIGINT AS difference
+FROM r
+WHERE landing_loads > 0 AND silver_loads > 0
+  AND landing_rows IS DISTINCT FROM silver_rows
+"""

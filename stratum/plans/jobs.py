@@ -24,16 +24,25 @@ data moves between Spark stages and files.
 
 from __future__ import annotations
 
+import concurrent.futures
 import datetime as dt
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import as_datetime, parse_key_list, stamp_of, ts_lit
+from stratum.functions.expressions import (
+    any_null,
+    as_datetime,
+    parse_key_list,
+    stamp_of,
+    ts_lit,
+)
 from stratum.lake import (
     Lake,
+    current_version_path,
     empty_like,
     glob_paths,
     read_current,
@@ -43,6 +52,7 @@ from stratum.lake import (
 from stratum.operators.control import CONTROL_SCHEMA, active_loads, validation_reasons
 from stratum.operators.history import replay_history
 from stratum.operators.lineage import lineage_columns
+from stratum.operators.quality import exact_repeat_reasons
 from stratum.operators.merge import (
     SchemaDriftError,
     assert_no_conflicts,
@@ -95,6 +105,8 @@ class LoadContext:
     run_time: dt.datetime
     source: object | None = None
     serving: ServingDatabase | None = None
+    deferred_marks: list | None = None
+    lock: threading.Lock = field(default_factory=threading.Lock)
 
     def __post_init__(self):
         self.run_time = as_datetime(self.run_time)
@@ -122,24 +134,42 @@ def current_control(ctx: LoadContext) -> DataFrame:
     return control
 
 
-def set_mark(ctx: LoadContext, sno: int, mark, forward_only: bool) -> None:
-    """Write a control version with one row's mark moved.
+def set_marks(ctx: LoadContext, updates: list[tuple[int, object, bool]]) -> None:
+    """Write one control version with the marks of several rows moved.
 
-    With ``forward_only`` the mark never moves backwards (NULL is lowest).
+    Each update is ``(sno, mark, forward_only)``; with ``forward_only`` the
+    mark never moves backwards (NULL is lowest).
     """
+    if not updates:
+        return
     control = current_control(ctx)
-    new = ts_lit(mark)
-    if forward_only:
-        new = F.greatest(F.col("last_ingested_time"), new)
-    updated = control.withColumn(
-        "last_ingested_time",
-        F.when(F.col("sno") == F.lit(sno), new).otherwise(F.col("last_ingested_time")),
-    )
+    column = F.col("last_ingested_time")
+    for sno, mark, forward_only in updates:
+        new = ts_lit(mark)
+        if forward_only:
+            new = F.greatest(F.col("last_ingested_time"), new)
+        column = F.when(F.col("sno") == F.lit(sno), new).otherwise(column)
+    updated = control.withColumn("last_ingested_time", column)
     write_version(ctx.spark, ctx.lake, CONTROL_DATABASE, CONTROL_TABLE, updated)
 
 
+def set_mark(ctx: LoadContext, sno: int, mark, forward_only: bool) -> None:
+    """Move one control row's mark, after that row's audit record is written.
+
+    Inside :func:`medallion_load` the update is collected and all updates of
+    a stage are written as one control version at its end.
+    """
+    if ctx.deferred_marks is not None:
+        with ctx.lock:
+            ctx.deferred_marks.append((sno, mark, forward_only))
+        return
+    set_marks(ctx, [(sno, mark, forward_only)])
+
+
 def append_records(ctx: LoadContext, records: list[dict]) -> None:
-    audit_append(audit_frame(ctx.spark, records), ctx.lake.audit_path())
+    # Appends from concurrent table loads share one folder; one at a time.
+    with ctx.lock:
+        audit_append(audit_frame(ctx.spark, records), ctx.lake.audit_path())
 
 
 def read_audit(spark: SparkSession, lake: Lake) -> DataFrame | None:
@@ -241,19 +271,60 @@ def pending_landing_runs(ctx: LoadContext, row: Mapping) -> list[str]:
     return [stamp for stamp in landed if stamp not in consumed]
 
 
+def _quarantine(ctx: LoadContext, row: Mapping, landed: DataFrame) -> DataFrame:
+    """Set aside landed rows that must not reach bronze; return the clean rows.
+
+    Rows with a NULL merge-key part, a NULL watermark, or that repeat an
+    identical row go to ``quarantine/{d}/{c}/{t}/{stamp}/rows`` with their
+    reasons; the count per landed run and reason is appended to
+    ``quarantine_log``.  The flagged batch is written once and read back, so
+    the landed files are scanned a single time.
+    """
+    domain, classification, table = row["domain"], row["classification"], row["table_name"]
+    checks = {}
+    if row.get("merge_key"):
+        checks["null_key"] = any_null(parse_key_list(row["merge_key"]))
+    if row.get("watermark_column"):
+        checks["null_watermark"] = F.col(row["watermark_column"]).isNull()
+    folder = ctx.lake.snapshot_path("quarantine", domain, classification, table, ctx.run_time)
+    exact_repeat_reasons(landed, checks).write.mode("overwrite").parquet(f"{folder}/flagged")
+    flagged = ctx.spark.read.parquet(f"{folder}/flagged")
+    held = flagged.where(F.size("reasons") > 0)
+    held.write.mode("overwrite").parquet(f"{folder}/rows")
+    summary = held.select(
+        F.lit(table).alias("table_name"),
+        ts_lit(ctx.run_time).alias("timestamp"),
+        "run_stamp",
+        F.explode("reasons").alias("reason"),
+    ).groupBy("table_name", "timestamp", "run_stamp", "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    summary.write.mode("append").parquet(f"{ctx.lake.root}/quarantine_log")
+    return flagged.where(F.size("reasons") == 0).drop("reasons")
+
+
 @_logged("bronze")
-def landing_to_bronze(ctx: LoadContext, row: Mapping, runs: list[str] | None = None) -> dict:
-    """Move pending landed runs to bronze with lineage columns, no cleaning.
+def landing_to_bronze(
+    ctx: LoadContext,
+    row: Mapping,
+    runs: list[str] | None = None,
+    quarantine: bool = False,
+) -> dict:
+    """Move pending landed runs to bronze with lineage columns.
 
     The bronze batch keeps ``run_stamp`` (from the landing folder), every
     landed column, and appends ``inserttimestamp`` and ``source_system_name``.
     It is stored as this run's bronze snapshot and registered under the
-    bronze catalog name.
+    bronze catalog name.  By default nothing is cleaned; with ``quarantine``
+    rows with NULL keys or watermarks and repeated copies are set aside first
+    (see :func:`_quarantine`).
     """
     if runs is None:
         runs = pending_landing_runs(ctx, row)
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
     landed = landing_scan(ctx.spark, ctx.lake, domain, classification, table, runs)
+    if quarantine:
+        landed = _quarantine(ctx, row, landed)
     bronze = lineage_columns(landed, ctx.run_time, row["source_system"])
     observation = Observation(f"bronze_{table}")
     bronze = bronze.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -292,18 +363,23 @@ def bronze_to_silver(
     times.  With ``conflicts="fail"`` such a batch stops the load and silver
     stays as it was; with ``conflicts="quarantine"`` exact repeats count
     once, rows of ambiguous keys go to a quarantine folder and the rest is
-    merged.  Inserted and updated counts are measured on key columns only.
-    A rerun merges into the silver version from before this run.
+    merged.  The applied batch is written once, as this run's silver
+    snapshot, and every later step reads it from there.  Inserted and
+    updated counts are measured on key columns only; an empty batch leaves
+    silver as it is.  A rerun merges into the silver version from before
+    this run.
     """
     spark, lake = ctx.spark, ctx.lake
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
     if batch is None:
         batch = _current_bronze(ctx, row)
     database = lake.layer_database("silver", domain, classification)
+    snapshot = lake.snapshot_path("silver", domain, classification, table, ctx.run_time)
     columns = [c for c in batch.columns if c != "run_stamp"]
     if is_incremental(row["merge_strategy"]):
         keys = parse_key_list(row["merge_key"])
-        target = read_current(spark, lake, database, table, before_run=ctx.run_time)
+        target_path = current_version_path(spark, lake, database, table, before_run=ctx.run_time)
+        target = spark.read.parquet(target_path) if target_path is not None else None
         if target is None:
             target = empty_like(spark, batch.select(*columns).schema)
         drift = schema_drift(target, batch.select(*columns))
@@ -324,7 +400,11 @@ def bronze_to_silver(
             quarantine.write.mode("overwrite").parquet(
                 lake.snapshot_path("quarantine", domain, classification, table, ctx.run_time)
             )
-        else:
+        # The batch this run applies is written once, as the run's silver
+        # snapshot, and read back for the conflict check, counts and merge.
+        data.write.mode("overwrite").parquet(snapshot)
+        data = spark.read.parquet(snapshot)
+        if conflicts != "quarantine":
             assert_no_conflicts(target, data, keys)
         counted = merge_counts(target, data, keys).collect()[0]
         values = _counts(
@@ -332,14 +412,18 @@ def bronze_to_silver(
             int(counted["Records_inserted"]),
             int(counted["Records_updated"]),
         )
-        merged = upsert(target, data, keys)
-        write_version(spark, lake, database, table, merged, run_time=ctx.run_time)
+        if values["Total_row_count"] == 0 and target_path is not None:
+            # Nothing to apply: silver stays the version it was, unrewritten.
+            register_view(spark, database, table, target_path)
+        else:
+            merged = upsert(target, data, keys)
+            write_version(spark, lake, database, table, merged, run_time=ctx.run_time)
     else:
         observation = Observation(f"silver_{table}")
         replaced = batch.select(*columns).observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_version(spark, lake, database, table, replaced, run_time=ctx.run_time)
+        path = write_version(spark, lake, database, table, replaced, run_time=ctx.run_time)
         values = _counts(int(observation.get["rows"]))
-    snapshot_write(batch, lake, "silver", domain, classification, table, ctx.run_time)
+        spark.read.parquet(path).write.mode("overwrite").parquet(snapshot)
     record = _record(row, "silver", ctx, **values)
     append_records(ctx, [record])
     return record
@@ -417,17 +501,21 @@ def medallion_load(
     tables: list[str] | None = None,
     on_failure: str = "stop",
     resume: bool = False,
+    parallel_tables: int = 1,
 ) -> DataFrame:
     """Take every active control-listed table through the four stages.
 
-    Stages run in order; within a stage tables run one after another.  Rows
-    that fail control validation are logged as failed and never extracted.
-    With ``on_failure="stop"`` the first failure ends that stage (tables
-    already loaded stay loaded) and the next stage starts; ``"continue"``
-    goes on with the next table.  With ``resume`` every stage that already
-    has a success row for this run is skipped, and a landing mark whose
-    control update was lost is restored from its audit row.  ``tables``
-    limits the load to the listed tables.  Returns this run's audit rows.
+    Stages run in order.  Rows that fail control validation are logged as
+    failed and never extracted.  With ``on_failure="stop"`` the first failure
+    ends that stage (tables already loaded stay loaded) and the next stage
+    starts; ``"continue"`` goes on with the other tables.  With
+    ``parallel_tables`` above 1, that many tables of a stage load at once
+    (Spark runs their jobs side by side); their mark updates are written as
+    one control version when the stage ends.  With ``resume`` every stage
+    that already has a success row for this run is skipped, and a landing
+    mark whose control update was lost is restored from its audit row.
+    ``tables`` limits the load to the listed tables.  Returns this run's
+    audit rows.
     """
     if control is not None:
         init_control(ctx, control)
@@ -439,30 +527,58 @@ def medallion_load(
     for stage, audit_layer in STAGES:
         done = _succeeded(ctx, audit_layer) if resume else {}
         rows = sorted(
-            active_loads(current_control(ctx), stage).collect(), key=lambda r: r["sno"]
+            (r.asDict() for r in active_loads(current_control(ctx), stage).collect()),
+            key=lambda r: r["sno"],
         )
-        for row in rows:
-            row = row.asDict()
-            if tables is not None and row["table_name"] not in tables:
-                continue
-            if row["table_name"] in done:
-                previous = done[row["table_name"]]
-                if stage == "bronze" and previous.get("watermark_to") is not None:
-                    if previous["watermark_to"] != row["last_ingested_time"]:
-                        set_mark(ctx, row["sno"], previous["watermark_to"], forward_only=False)
-                continue
-            if row["sno"] in blocked:
-                append_records(ctx, [_record(row, audit_layer, ctx, success=False)])
-                if on_failure == "stop":
-                    break
-                continue
+        ctx.deferred_marks = []
+        try:
+            todo = []
+            for row in rows:
+                if tables is not None and row["table_name"] not in tables:
+                    continue
+                if row["table_name"] in done:
+                    previous = done[row["table_name"]]
+                    restored = previous.get("watermark_to")
+                    if stage == "bronze" and restored is not None:
+                        if restored != row["last_ingested_time"]:
+                            set_mark(ctx, row["sno"], restored, forward_only=False)
+                    continue
+                todo.append(row)
+            _run_stage(ctx, stage, audit_layer, todo, blocked, on_failure, parallel_tables)
+            set_marks(ctx, ctx.deferred_marks)
+        finally:
+            ctx.deferred_marks = None
+    audit = read_audit(ctx.spark, ctx.lake)
+    return audit.where(F.col("timestamp") == ts_lit(ctx.run_time))
+
+
+def _run_stage(ctx, stage, audit_layer, rows, blocked, on_failure, parallel_tables) -> None:
+    stop = threading.Event()
+
+    def load(row: dict) -> bool:
+        if stop.is_set():
+            return True
+        if row["sno"] in blocked:
+            append_records(ctx, [_record(row, audit_layer, ctx, success=False)])
+            ok = False
+        else:
             try:
                 STAGE_JOBS[stage](ctx, row)
+                ok = True
             except LoadError:
-                if on_failure == "stop":
-                    break
-    audit = read_audit(ctx.spark, ctx.lake)
-    return audit.where(F.col("timestamp") == ts_lit(ctx.run_time))
+                ok = False
+        if not ok and on_failure == "stop":
+            stop.set()
+        return ok
+
+    if parallel_tables <= 1:
+        for row in rows:
+            load(row)
+            if stop.is_set():
+                break
+        return
+    with concurrent.futures.ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        list(pool.map(load, rows))
 
 
 def run_stamp(ctx: LoadContext) -> str:

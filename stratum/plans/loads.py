@@ -77,10 +77,11 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One daily run over every active control row; returns its audit rows.
 
     Tables missing from the source folder, and rows that fail control
-    validation, are logged as failed loads and the run goes on.
+    validation, are logged as failed loads and the run goes on.  Up to four
+    tables of a stage load at once.
     """
     ctx = new_context(spark, tables_dir)
-    return jobs.medallion_load(ctx, on_failure="continue")
+    return jobs.medallion_load(ctx, on_failure="continue", parallel_tables=4)
 
 
 SOURCE_TO_LANDING_SQL = """

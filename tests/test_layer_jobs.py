@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratum.lake import Lake, current_version_path, register_all, write_version
 from stratum.operators.control import CONTROL_SCHEMA
+from stratum.operators.quality import exact_repeat_reasons
 from stratum.plans import jobs
 from stratum.plans import loads
 from stratum.session import fresh_dir
@@ -164,3 +165,26 @@ def test_landing_scan_reads_only_chosen_runs_of_one_table(spark, small_dir):
 def test_landing_stage_lands_rows_past_the_control_mark(spark, small_dir):
     got = loads.source_to_landing(spark, small_dir)
     assert_matches_sql(got, small_dir, loads.SOURCE_TO_LANDING_SQL)
+
+
+def test_bronze_quarantine_sets_aside_flagged_rows(spark, odd_dir):
+    lake = Lake(fresh_dir(spark, "lake"))
+    history = spark.read.parquet(f"{odd_dir}/order_landed.parquet")
+    stamps = [r[0] for r in history.select("run_stamp").distinct().orderBy("run_stamp").take(3)]
+    for stamp in stamps:
+        when = dt.datetime.strptime(stamp, "%Y/%m/%d/%H%M")
+        batch = history.where(F.col("run_stamp") == stamp).drop("run_stamp")
+        landing_write(batch, lake, "sales", "general", "order_header", when)
+    ctx = jobs.LoadContext(spark, lake, "2024-07-01 06:05:00")
+    row = {"sno": 1, "table_name": "order_header", "database": "erp", "domain": "sales",
+           "classification": "general", "merge_key": "order_id", "watermark_column": "updated_at",
+           "source_system": "erp"}
+    record = jobs.landing_to_bronze(ctx, row, quarantine=True)
+    landed = history.where(F.col("run_stamp").isin(stamps))
+    expected = exact_repeat_reasons(landed, {"null_key": "order_id", "null_watermark": "updated_at"})
+    held = spark.read.parquet(f"{lake.root}/quarantine/sales/general/order_header/2024/07/01/0605/rows")
+    flagged = expected.where(F.size("reasons") > 0)
+    assert held.exceptAll(flagged).count() == 0 and flagged.exceptAll(held).count() == 0
+    assert record["Total_row_count"] == landed.count() - flagged.count()
+    log = spark.read.parquet(f"{lake.root}/quarantine_log")
+    assert log.agg(F.sum("rows")).collect()[0][0] == flagged.select(F.explode("reasons")).count()

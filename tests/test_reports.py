@@ -21,6 +21,7 @@ CASES = [
     (audit.pending_runs, audit.PENDING_RUNS_SQL),
     (audit.watermark_restore, audit.WATERMARK_RESTORE_SQL),
     (audit.watermark_regression, audit.WATERMARK_REGRESSION_SQL),
+    (audit.layer_count_reconciliation, audit.LAYER_COUNT_RECONCILIATION_SQL),
     (control.active_loads, control.ACTIVE_LOADS_SQL),
     (control.control_table_validation, control.CONTROL_TABLE_VALIDATION_SQL),
     (control.stale_active_tables, control.STALE_ACTIVE_TABLES_SQL),
