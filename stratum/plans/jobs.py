@@ -579,7 +579,3 @@ def _run_stage(ctx, stage, audit_layer, rows, blocked, on_failure, parallel_tabl
         return
     with concurrent.futures.ThreadPoolExecutor(max_workers=parallel_tables) as pool:
         list(pool.map(load, rows))
-
-
-def run_stamp(ctx: LoadContext) -> str:
-    return stamp_of(ctx.run_time)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stratum.functions.expressions import stamp_to_time
 from stratum.operators.history import latest_version_per_key, replay_history
-from stratum.operators.merge import merge_counts
 from stratum.operators.quality import (
     exact_repeat_reasons,
     profile_columns,

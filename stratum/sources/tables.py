@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum.operators.watermark import watermark_filter
 
@@ -149,9 +148,3 @@ def jdbc_incremental_extract(
         num_partitions=num_partitions,
     )
     return watermark_filter(source, "INC", watermark_column, mark)
-
-
-def distinct_column_values(df: DataFrame, column: str) -> list:
-    """Sorted distinct values of a low-cardinality column (such as run stamps)."""
-    rows = df.select(column).distinct().orderBy(F.col(column)).collect()
-    return [row[0] for row in rows]
