@@ -190,11 +190,14 @@ def write_version(
 def read_current(
     spark: SparkSession, lake: Lake, database: str, table: str, before_run=None
 ) -> DataFrame | None:
-    """The current version of a table, or None if it was never written."""
+    """The current version of a table by path, or None if it was never written.
+
+    Reading does not touch the catalog; names are pointed at versions when
+    they are written (:func:`write_version`) or by :func:`register_all`.
+    """
     path = current_version_path(spark, lake, database, table, before_run)
     if path is None:
         return None
-    register_view(spark, database, table, path)
     return spark.read.parquet(path)
 
 

@@ -122,7 +122,7 @@ class LoadError(RuntimeError):
 
 def init_control(ctx: LoadContext, control: DataFrame) -> None:
     """Store a copy of the control table in the lake if it has none yet."""
-    if read_current(ctx.spark, ctx.lake, CONTROL_DATABASE, CONTROL_TABLE) is None:
+    if current_version_path(ctx.spark, ctx.lake, CONTROL_DATABASE, CONTROL_TABLE) is None:
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CONTROL_SCHEMA]
         write_version(ctx.spark, ctx.lake, CONTROL_DATABASE, CONTROL_TABLE, control.select(*columns))
 
@@ -247,8 +247,8 @@ def source_to_landing(ctx: LoadContext, row: Mapping) -> dict:
     values = _counts(int(seen["rows"]))
     new_mark = None
     if incremental:
-        landed = seen.get("max_mark")
-        new_mark = max(m for m in (mark, landed) if m is not None) if (mark or landed) else None
+        candidates = [m for m in (mark, seen.get("max_mark")) if m is not None]
+        new_mark = max(candidates) if candidates else None
         values.update(watermark_from=mark, watermark_to=new_mark)
     record = _record(row, "landing", ctx, **values)
     append_records(ctx, [record])
@@ -502,6 +502,7 @@ def medallion_load(
     on_failure: str = "stop",
     resume: bool = False,
     parallel_tables: int = 1,
+    bronze_quarantine: bool = False,
 ) -> DataFrame:
     """Take every active control-listed table through the four stages.
 
@@ -514,8 +515,9 @@ def medallion_load(
     one control version when the stage ends.  With ``resume`` every stage
     that already has a success row for this run is skipped, and a landing
     mark whose control update was lost is restored from its audit row.
-    ``tables`` limits the load to the listed tables.  Returns this run's
-    audit rows.
+    ``tables`` limits the load to the listed tables.  With
+    ``bronze_quarantine`` the bronze stage sets flagged landed rows aside
+    (see :func:`landing_to_bronze`).  Returns this run's audit rows.
     """
     if control is not None:
         init_control(ctx, control)
@@ -544,7 +546,8 @@ def medallion_load(
                             set_mark(ctx, row["sno"], restored, forward_only=False)
                     continue
                 todo.append(row)
-            _run_stage(ctx, stage, audit_layer, todo, blocked, on_failure, parallel_tables)
+            options = {"quarantine": True} if stage == "LandingToBronze" and bronze_quarantine else {}
+            _run_stage(ctx, stage, audit_layer, todo, blocked, on_failure, parallel_tables, options)
             set_marks(ctx, ctx.deferred_marks)
         finally:
             ctx.deferred_marks = None
@@ -552,7 +555,7 @@ def medallion_load(
     return audit.where(F.col("timestamp") == ts_lit(ctx.run_time))
 
 
-def _run_stage(ctx, stage, audit_layer, rows, blocked, on_failure, parallel_tables) -> None:
+def _run_stage(ctx, stage, audit_layer, rows, blocked, on_failure, parallel_tables, options) -> None:
     stop = threading.Event()
 
     def load(row: dict) -> bool:
@@ -563,7 +566,7 @@ def _run_stage(ctx, stage, audit_layer, rows, blocked, on_failure, parallel_tabl
             ok = False
         else:
             try:
-                STAGE_JOBS[stage](ctx, row)
+                STAGE_JOBS[stage](ctx, row, **options)
                 ok = True
             except LoadError:
                 ok = False
