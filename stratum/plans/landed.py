@@ -417,3 +417,48 @@ FROM (SELECT order_id, count(DISTINCT run_stamp)::BIGINT AS versions,
       FROM order_landed WHERE order_id IS NOT NULL GROUP BY order_id)
 ORDER BY versions DESC, order_id LIMIT 20
 """
+
+
+def late_row_rate_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed run: rows, late rows and their share, and the largest lag.
+
+    A late row's watermark was already at or below the mark before its run,
+    so a strict incremental extract misses it.  The rate per run shows how
+    much lateness a stream over the landed runs must allow.
+    """
+    landed = _landed(spark, tables_dir)
+    late = late_rows(landed, RUN, KEY, WATERMARK).groupBy(RUN).agg(
+        F.count(F.lit(1)).alias("late_rows"), F.max("lag_seconds").alias("max_lag_seconds")
+    )
+    per_run = landed.groupBy(RUN).agg(F.count(F.lit(1)).alias("rows"))
+    joined = per_run.join(late, RUN, "left")
+    late_count = F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        RUN,
+        "rows",
+        late_count.alias("late_rows"),
+        (late_count / F.col("rows").cast("double")).alias("late_share"),
+        "max_lag_seconds",
+    )
+
+
+LATE_ROW_RATE_BY_RUN_SQL = """
+WITH r AS (SELECT run_stamp, max(updated_at) AS m, count(*) AS n
+           FROM order_landed GROUP BY run_stamp),
+k AS (
+  SELECT run_stamp, n,
+         max(m) OVER (ORDER BY run_stamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS mark_before
+  FROM r
+),
+l AS (
+  SELECT l.run_stamp, count(*) AS late_rows,
+         max((epoch_us(k.mark_before) - epoch_us(l.updated_at)) / 1000000.0) AS max_lag
+  FROM order_landed l JOIN k USING (run_stamp)
+  WHERE l.updated_at IS NOT NULL AND l.updated_at <= k.mark_before
+  GROUP BY l.run_stamp
+)
+SELECT k.run_stamp, k.n::BIGINT AS rows, coalesce(l.late_rows, 0)::BIGINT AS late_rows,
+       coalesce(l.late_rows, 0) / k.n::DOUBLE AS late_share, l.max_lag AS max_lag_seconds
+FROM k LEFT JOIN l USING (run_stamp)
+"""

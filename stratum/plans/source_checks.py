@@ -232,3 +232,32 @@ SELECT * EXCLUDE (inserttimestamp, source_system_name),
        TIMESTAMP '2024-02-01 06:05:00' AS inserttimestamp, 'erp' AS source_system_name
 FROM (SELECT *, NULL AS inserttimestamp, NULL AS source_system_name FROM customer_master)
 """
+
+
+def hot_customer_share(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """The customers holding the most orders, with their share of all orders.
+
+    ``customer_id`` joins orders to customers in the gold summary; a customer
+    with a large share is the skew that join must absorb (there it is
+    aggregated before the join).  NULL customer ids count as their own group.
+    """
+    orders = read_table(spark, tables_dir, "order_header")
+    total = orders.select(F.count(F.lit(1))).scalar()
+    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    order = [F.col("orders").desc(), F.col("customer_id").asc_nulls_first()]
+    ranked = counts.orderBy(*order).limit(top)
+    return ranked.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "customer_id",
+        "orders",
+        (F.col("orders") / total.cast("double")).alias("share"),
+    )
+
+
+HOT_CUSTOMER_SHARE_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, customer_id NULLS FIRST)::INTEGER AS rank,
+       customer_id, count(*)::BIGINT AS orders,
+       count(*) / (SELECT count(*) FROM order_header)::DOUBLE AS share
+FROM order_header GROUP BY customer_id
+ORDER BY orders DESC, customer_id NULLS FIRST LIMIT 5
+"""

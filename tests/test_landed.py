@@ -22,6 +22,7 @@ CASES = [
     (landed.landed_run_inventory, landed.LANDED_RUN_INVENTORY_SQL),
     (landed.column_null_profile, landed.COLUMN_NULL_PROFILE_SQL),
     (landed.top_changed_orders, landed.TOP_CHANGED_ORDERS_SQL),
+    (landed.late_row_rate_by_run, landed.LATE_ROW_RATE_BY_RUN_SQL),
 ]
 
 REPLAYS = {

@@ -35,6 +35,7 @@ CASES = [
     (source_checks.customer_code_conflicts, source_checks.CUSTOMER_CODE_CONFLICTS_SQL),
     (source_checks.unextractable_rows, source_checks.UNEXTRACTABLE_ROWS_SQL),
     (source_checks.hot_key_share, source_checks.HOT_KEY_SHARE_SQL),
+    (source_checks.hot_customer_share, source_checks.HOT_CUSTOMER_SHARE_SQL),
     (source_checks.watermark_filter, source_checks.WATERMARK_FILTER_SQL),
     (source_checks.lineage_columns, source_checks.LINEAGE_COLUMNS_SQL),
 ]
