@@ -3,7 +3,7 @@
 Example (any Spark deployment; the lake and control table paths are shared
 folders)::
 
-    spark-submit --py-files stratum.zip -m stratum \\
+    spark-submit --py-files stratum.zip stratum/__main__.py \\
         --lake hdfs:///lake --control hdfs:///exports/meta_data.parquet \\
         --source-dir hdfs:///exports --run-time "2024-07-01 06:05:00" --parallel 8
 
