@@ -181,3 +181,38 @@ def split_conflicting_rows(
     clean = distinct_rows.join(ambiguous, keys, "left_anti")
     quarantine = distinct_rows.join(ambiguous, keys, "left_semi")
     return clean, quarantine
+
+
+def merge_summary(
+    target: DataFrame, source: DataFrame, keys: str | Sequence[str]
+) -> DataFrame:
+    """One row: merge counts and the number of ambiguous keys, in one pass.
+
+    Batch keys are counted once per key and joined to the target's per-key
+    copy counts (both sides aggregated first, so the join is one-to-one).
+    ``conflicting_keys`` counts non-NULL batch keys held by two or more batch
+    rows that also occur in the target -- a merge must not run if it is
+    above zero.
+    """
+    keys = key_columns(keys)
+    per_key = (
+        source.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .join(
+            target.where(none_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")),
+            keys,
+            "left",
+        )
+    )
+    matched = F.col("_copies").isNotNull()
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("Total_row_count"),
+        F.coalesce(F.sum(F.when(~matched, F.col("_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("Records_inserted"),
+        F.coalesce(F.sum(F.when(matched, F.col("_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("Records_updated"),
+        F.lit(0).cast("bigint").alias("Records_deleted"),
+        F.count_if(matched & (F.col("_rows") > 1)).alias("conflicting_keys"),
+    )

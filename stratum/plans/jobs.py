@@ -54,9 +54,9 @@ from stratum.operators.history import replay_history
 from stratum.operators.lineage import lineage_columns
 from stratum.operators.quality import exact_repeat_reasons
 from stratum.operators.merge import (
+    KeyConflictError,
     SchemaDriftError,
-    assert_no_conflicts,
-    merge_counts,
+    merge_summary,
     split_conflicting_rows,
     upsert,
 )
@@ -404,9 +404,12 @@ def bronze_to_silver(
         # snapshot, and read back for the conflict check, counts and merge.
         data.write.mode("overwrite").parquet(snapshot)
         data = spark.read.parquet(snapshot)
-        if conflicts != "quarantine":
-            assert_no_conflicts(target, data, keys)
-        counted = merge_counts(target, data, keys).collect()[0]
+        counted = merge_summary(target, data, keys).collect()[0]
+        if counted["conflicting_keys"] and conflicts != "quarantine":
+            raise KeyConflictError(
+                f"{counted['conflicting_keys']} keys occur in several batch rows "
+                "and match silver rows"
+            )
         values = _counts(
             int(counted["Total_row_count"]),
             int(counted["Records_inserted"]),

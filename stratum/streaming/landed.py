@@ -159,16 +159,22 @@ def upsert_to_silver(
 
 def daily_change_counts(
     stream: DataFrame,
-    output_path: str,
+    lake: Lake,
+    database: str,
+    table: str,
     checkpoint_path: str,
     lateness: str = "3 days",
 ) -> StreamingQuery:
-    """Order changes per day of ``updated_at``, final once the day is closed.
-
-    A day's count is emitted when the watermark (newest ``updated_at`` seen
-    minus ``lateness``) passes the end of the day; rows that arrive later
-    than that are dropped, as a late-data policy.
+    """Order changes per day of ``updated_at``, kept current as runs arrive.
+
+    Rows later than ``lateness`` behind the newest ``updated_at`` seen (the
+    watermark) are dropped, and the state of days older than the watermark
+    is released.  Each micro-batch emits the days whose counts changed
+    (update mode); they are upserted on the day into ``database.table`` as a
+    new version tagged with the batch id, so a replayed batch changes
+    nothing.
     """
+    spark = stream.sparkSession
     events = stream.where(F.col("updated_at").isNotNull()).withColumn(
         "_event_time", F.col("updated_at").cast("timestamp")
     )
@@ -176,15 +182,22 @@ def daily_change_counts(
         events.withWatermark("_event_time", lateness)
         .groupBy(F.window("_event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("changes"))
-        .select(
-            F.to_date(F.col("window.start")).alias("change_date"),
-            "changes",
-        )
+        .select(F.to_date(F.col("window.start")).alias("change_date"), "changes")
     )
+
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        tag = _batch_tag(batch_id)
+        base = lake.versions_path(database, table)
+        for name in version_dirs(spark, lake, database, table):
+            if name.endswith(tag) and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+                return
+        current = read_current(spark, lake, database, table)
+        merged = updates if current is None else upsert(current, updates, "change_date")
+        write_version(spark, lake, database, table, merged, tag=tag)
+
     writer = (
-        counts.writeStream.format("parquet")
-        .option("path", output_path)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
     )
     return _run_until_caught_up(writer)

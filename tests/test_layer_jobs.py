@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.__main__ import main
 from stratum.lake import Lake, current_version_path, register_all, write_version
 from stratum.operators.control import CONTROL_SCHEMA
 from stratum.operators.quality import exact_repeat_reasons
@@ -188,3 +189,19 @@ def test_bronze_quarantine_sets_aside_flagged_rows(spark, odd_dir):
     assert record["Total_row_count"] == landed.count() - flagged.count()
     log = spark.read.parquet(f"{lake.root}/quarantine_log")
     assert log.agg(F.sum("rows")).collect()[0][0] == flagged.select(F.explode("reasons")).count()
+
+
+def test_command_line_runs_a_daily_load(spark, small_dir, capsys):
+    lake_root = fresh_dir(spark, "lake")
+    main([
+        "--lake", lake_root,
+        "--control", f"{small_dir}/meta_data.parquet",
+        "--source-dir", small_dir,
+        "--run-time", "2024-07-01 06:05:00",
+        "--tables", "customer_master",
+        "--parallel", "2",
+    ])
+    printed = capsys.readouterr().out
+    assert printed.count("customer_master") == 4
+    audit = jobs.read_audit(spark, Lake(lake_root))
+    assert audit.where("success").count() == 4

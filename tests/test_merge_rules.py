@@ -15,6 +15,7 @@ from stratum.operators.merge import (
     assert_no_conflicts,
     merge_conflicts,
     merge_counts,
+    merge_summary,
     split_conflicting_rows,
     upsert,
 )
@@ -46,6 +47,19 @@ def test_each_merge_case(spark):
     assert (counts["Records_inserted"], counts["Records_updated"]) == (3, 3)
 
 
+def test_summary_counts_and_conflicts_in_one_pass(spark):
+    target = spark.createDataFrame(
+        [(1, "keep"), (2, "old"), (3, "same"), (4, "d1"), (4, "d2"), (None, "tn")], KV
+    )
+    source = spark.createDataFrame(
+        [(2, None), (3, "same"), (4, "new"), (5, "i1"), (5, "i2"), (None, "sn")], KV
+    )
+    summary = merge_summary(target, source, "k").collect()[0]
+    assert tuple(summary) == (6, 3, 3, 0, 0)
+    again = source.unionAll(spark.createDataFrame([(2, "again")], KV))
+    assert merge_summary(target, again, "k").collect()[0]["conflicting_keys"] == 1
+
+
 def test_duplicate_matching_key_is_a_conflict(spark):
     target = spark.createDataFrame([(2, "old")], KV)
     source = spark.createDataFrame([(2, None), (2, "again")], KV)
