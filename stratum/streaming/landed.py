@@ -143,15 +143,18 @@ def upsert_to_silver(
         for name in version_dirs(spark, lake, database, table):
             if name.endswith(tag) and path_exists(spark, f"{base}/{name}/_SUCCESS"):
                 return
-        if batch.isEmpty():
-            return
-        applied = replay_history(batch, RUN, key)
-        current = read_current(spark, lake, database, table)
-        if current is None:
-            merged = applied
-        else:
-            merged = upsert(current, applied, key)
-        write_version(spark, lake, database, table, merged, tag=tag)
+        # The batch is read by the emptiness test, the conflict check and the
+        # merge; keeping it for the length of this call reads the files once.
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            applied = replay_history(batch, RUN, key)
+            current = read_current(spark, lake, database, table)
+            merged = applied if current is None else upsert(current, applied, key)
+            write_version(spark, lake, database, table, merged, tag=tag)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     return _run_until_caught_up(writer)
