@@ -72,3 +72,20 @@ def test_audit_failure_counts_survive_a_restart(spark, small_dir):
     assert_matches_sql(
         streaming_audit_failures(spark, small_dir), small_dir, STREAMING_AUDIT_FAILURES_SQL
     )
+
+
+def test_daily_change_counts_equal_batch_counts_when_nothing_is_late(spark, small_dir):
+    lake = Lake(fresh_dir(spark, "lake"))
+    schema = _land(spark, small_dir, lake, RUNS)
+    checkpoint = fresh_dir(spark, "checkpoint")
+    for _ in range(2):
+        streams.daily_change_counts(
+            _stream(spark, lake, schema), lake, "monitoring", "changes", checkpoint,
+            lateness="3650 days",
+        )
+    got = spark.table("monitoring.changes")
+    landed = landing_scan(spark, lake, "s", "g", "orders").where("updated_at IS NOT NULL")
+    expected = landed.groupBy(F.to_date("updated_at").alias("change_date")).agg(
+        F.count(F.lit(1)).alias("changes")
+    )
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
