@@ -462,3 +462,36 @@ SELECT k.run_stamp, k.n::BIGINT AS rows, coalesce(l.late_rows, 0)::BIGINT AS lat
        coalesce(l.late_rows, 0) / k.n::DOUBLE AS late_share, l.max_lag AS max_lag_seconds
 FROM k LEFT JOIN l USING (run_stamp)
 """
+
+
+def deleted_orders_in_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders the source flags as deleted that incremental silver still holds.
+
+    An incremental upsert never removes a key, and the landed batches do not
+    carry the soft-delete flag, so silver holds every non-NULL order id ever
+    landed, written last by the newest run that landed it.  Deleted source
+    orders are therefore matched against one row per landed order (a
+    map-side combined ``max`` of the run, safe for hot keys) instead of a
+    replay of the history.
+    """
+    deleted = (
+        read_table(spark, tables_dir, "order_header")
+        .where(F.col("is_deleted"))
+        .select(KEY, "customer_id", "status", WATERMARK)
+    )
+    last_runs = (
+        _landed(spark, tables_dir)
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(F.max(RUN).alias("last_landed_run"))
+    )
+    return deleted.join(last_runs, KEY, "inner")
+
+
+DELETED_ORDERS_IN_SILVER_SQL = """
+SELECT h.order_id, h.customer_id, h.status, h.updated_at, l.last_landed_run
+FROM order_header h
+JOIN (SELECT order_id, max(run_stamp) AS last_landed_run FROM order_landed
+      WHERE order_id IS NOT NULL GROUP BY order_id) l USING (order_id)
+WHERE h.is_deleted
+"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.operators.control import active_loads
 from stratum.operators.lineage import lineage_columns as add_lineage
 from stratum.operators.quality import key_profile
+from stratum.operators.watermark import is_incremental, mark_literal
 from stratum.operators.watermark import watermark_filter as filter_past_mark
-from stratum.sources.tables import read_table
+from stratum.sources.tables import ParquetSource, read_table
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,3 +264,122 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, customer_id NULLS FIRST)::INTE
 FROM order_header GROUP BY customer_id
 ORDER BY orders DESC, customer_id NULLS FIRST LIMIT 5
 """
+
+
+BACKLOG_SCHEMA = T.StructType(
+    [
+        T.StructField("sno", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("merge_strategy", T.StringType()),
+        T.StructField("last_ingested_time", T.TimestampNTZType()),
+        T.StructField("in_source", T.BooleanType()),
+        T.StructField("source_rows", T.LongType()),
+        T.StructField("rows_to_extract", T.LongType()),
+        T.StructField("newest_watermark", T.TimestampNTZType()),
+    ]
+)
+
+
+def _backlog_of_row(spark: SparkSession, row, source) -> DataFrame:
+    """One report row: what the next extract of one control row would land.
+
+    ``rows_to_extract`` is NULL when the source lacks the table, or when an
+    incremental extract cannot run because its watermark column is missing.
+    """
+    ident = [
+        F.lit(row["sno"]).cast("bigint").alias("sno"),
+        F.lit(row["table_name"]).cast("string").alias("table_name"),
+        F.lit(row["merge_strategy"]).cast("string").alias("merge_strategy"),
+        F.lit(row["last_ingested_time"]).cast("timestamp_ntz").alias("last_ingested_time"),
+    ]
+    try:
+        table = source.read(spark, row["table_name"])
+    except AnalysisException:
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in BACKLOG_SCHEMA.fields[5:]]
+        return spark.range(1).select(*ident, F.lit(False).alias("in_source"), *empty)
+    column, mark = row["watermark_column"], row["last_ingested_time"]
+    has_column = bool(column) and column in table.columns
+    watermark = F.col(column) if has_column else F.lit(None).cast("timestamp_ntz")
+    past_mark = is_incremental(row["merge_strategy"]) and mark is not None
+    if past_mark and not has_column:
+        extracted = F.lit(None).cast("bigint")
+        newest = F.lit(None).cast("timestamp_ntz")
+    else:
+        # NULL watermarks are never past a mark, so count_if leaves them out.
+        taken = watermark > mark_literal(table, column, mark) if past_mark else F.lit(True)
+        extracted = F.count_if(taken)
+        newest = F.max(F.when(taken, watermark))
+    return table.agg(
+        *ident,
+        F.lit(True).alias("in_source"),
+        F.count(F.lit(1)).alias("source_rows"),
+        extracted.cast("bigint").alias("rows_to_extract"),
+        newest.cast("timestamp_ntz").alias("newest_watermark"),
+    ).select(*BACKLOG_SCHEMA.fieldNames())
+
+
+def extract_backlog_of(spark: SparkSession, control: DataFrame, source) -> DataFrame:
+    """Per active landing-stage control row, the size of its next extract.
+
+    ``source`` is any source system (``ParquetSource``, ``JdbcSource``).
+    Each listed table is read once, as one aggregate that counts its rows,
+    the rows past the control mark (all rows for a full load or a first
+    incremental load) and the newest watermark among them; on a JDBC source
+    the table is scanned by the database.  The per-table aggregates run as
+    branches of one Spark job.  Only the control rows reach the driver.
+    """
+    rows = (
+        active_loads(control, "bronze")
+        .select("sno", "table_name", "merge_strategy", "watermark_column", "last_ingested_time")
+        .orderBy("sno")
+        .collect()
+    )
+    if not rows:
+        return spark.createDataFrame([], BACKLOG_SCHEMA)
+    parts = [_backlog_of_row(spark, row, source) for row in rows]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def extract_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows the next daily extract of each active table would land.
+
+    Reads the control table and the source tables of ``tables_dir``; tables
+    the folder does not hold are listed with ``in_source`` false.
+    """
+    control = read_table(spark, tables_dir, "meta_data")
+    return extract_backlog_of(spark, control, ParquetSource(tables_dir))
+
+
+EXTRACT_BACKLOG_SQL = """
+WITH c AS (
+  SELECT sno, table_name, merge_strategy, watermark_column, last_ingested_time,
+         merge_strategy = 'INC' AND last_ingested_time IS NOT NULL AS past_mark
+  FROM meta_data WHERE is_active = 1 AND Layer = 'bronze'
+),
+s AS (
+  SELECT 'order_header' AS t, updated_at FROM order_header
+  UNION ALL SELECT 'order_line', updated_at FROM order_line
+  UNION ALL SELECT 'customer_master', updated_at FROM customer_master
+),
+w AS (
+  SELECT c.sno, c.past_mark, c.watermark_column = 'updated_at' AS has_column,
+         CASE WHEN c.watermark_column = 'updated_at' THEN s.updated_at END AS wm,
+         CASE WHEN c.past_mark THEN s.updated_at > c.last_ingested_time ELSE true END AS taken
+  FROM c JOIN s ON s.t = c.table_name
+),
+a AS (
+  SELECT sno, count(*)::BIGINT AS source_rows,
+         CASE WHEN bool_and(past_mark AND NOT coalesce(has_column, false)) THEN NULL
+              ELSE count(*) FILTER (WHERE taken) END::BIGINT AS rows_to_extract,
+         CASE WHEN bool_and(past_mark AND NOT coalesce(has_column, false)) THEN NULL
+              ELSE max(wm) FILTER (WHERE taken) END AS newest_watermark
+  FROM w GROUP BY sno
+)
+SELECT c.sno, c.table_name, c.merge_strategy, c.last_ingested_time,
+       c.table_name IN ('order_header', 'order_line', 'customer_master') AS in_source,
+       a.source_rows, a.rows_to_extract, a.newest_watermark
+FROM c LEFT JOIN a USING (sno)
+"""

@@ -23,6 +23,7 @@ CASES = [
     (landed.column_null_profile, landed.COLUMN_NULL_PROFILE_SQL),
     (landed.top_changed_orders, landed.TOP_CHANGED_ORDERS_SQL),
     (landed.late_row_rate_by_run, landed.LATE_ROW_RATE_BY_RUN_SQL),
+    (landed.deleted_orders_in_silver, landed.DELETED_ORDERS_IN_SILVER_SQL),
 ]
 
 REPLAYS = {

@@ -38,6 +38,7 @@ CASES = [
     (source_checks.hot_customer_share, source_checks.HOT_CUSTOMER_SHARE_SQL),
     (source_checks.watermark_filter, source_checks.WATERMARK_FILTER_SQL),
     (source_checks.lineage_columns, source_checks.LINEAGE_COLUMNS_SQL),
+    (source_checks.extract_backlog, source_checks.EXTRACT_BACKLOG_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 JSON = ("record",)
@@ -92,3 +93,53 @@ def test_schema_drift_lists_the_soft_delete_flag(spark, small_dir):
 def test_unknown_gold_job_is_rejected():
     with pytest.raises(KeyError):
         gold.resolve_gold_job("no_such_job")
+
+
+def test_extract_backlog_edge_rows(spark, tmp_path):
+    import datetime as dt
+
+    from stratum.sources.tables import ParquetSource
+
+    def day(d):
+        return dt.datetime(2024, 1, d)
+
+    # Made-up source table and control rows for the test.
+    spark.createDataFrame(
+        [(1, day(1)), (2, day(3)), (3, None), (4, day(2))], "id long, changed_at timestamp_ntz"
+    ).write.parquet(str(tmp_path / "items.parquet"))
+    fields = (
+        "sno long, table_name string, database string, domain string, classification string, "
+        "merge_strategy string, merge_key string, watermark_column string, "
+        "last_ingested_time timestamp_ntz, source_system string, notebook_name string, "
+        "is_active int, Layer string"
+    )
+
+    def row(sno, table, strategy, column, mark, active=1):
+        return (sno, table, "db", "d", "c", strategy, "id", column, mark, "erp", None, active, "bronze")
+
+    control = spark.createDataFrame(
+        [
+            row(1, "items", "INC", "changed_at", day(2)),
+            row(2, "items", "INC", "changed_at", None),
+            row(3, "items", "INC", None, day(2)),
+            row(4, "items", "inc", "changed_at", day(2)),
+            row(5, "missing", "INC", "changed_at", day(2)),
+            row(6, "items", "INC", "changed_at", day(3)),
+            row(7, "items", "INC", "changed_at", day(2), active=0),
+        ],
+        fields,
+    )
+    got = {
+        r["sno"]: (r["in_source"], r["source_rows"], r["rows_to_extract"], r["newest_watermark"])
+        for r in source_checks.extract_backlog_of(
+            spark, control, ParquetSource(str(tmp_path))
+        ).collect()
+    }
+    assert got == {
+        1: (True, 4, 1, day(3)),
+        2: (True, 4, 4, day(3)),
+        3: (True, 4, None, None),
+        4: (True, 4, 4, day(3)),
+        5: (False, None, None, None),
+        6: (True, 4, 0, None),
+    }
