@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.functions.expressions import none_null
 
@@ -93,30 +94,53 @@ def exact_repeat_reasons(
 def profile_columns(df: DataFrame, group_column: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values per group and column.
 
-    Each row is unpivoted into (group, column, value-as-text) and counted in
-    two aggregation levels; text values are compared exactly as stored.
+    Rows and NULLs come from one aggregation per group.  Distinct values are
+    counted per column in the column's own type (maps, which cannot be
+    grouped, as text), each branch reading only the group column and its own
+    column, so wide text and timestamps are never turned into strings and the
+    distinct (group, value) pairs of each column combine map-side.
     """
     columns = [c for c in df.columns if c != group_column]
-    cells = df.select(
+    totals = df.groupBy(group_column).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(columns)],
+    )
+    nulls = totals.select(
         group_column,
+        "rows",
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in columns
+                    F.struct(
+                        F.lit(c).alias("column_name"), F.col(f"_null{i}").alias("null_count")
+                    )
+                    for i, c in enumerate(columns)
                 ]
             )
-        ).alias("_cell"),
-    ).select(group_column, "_cell.column_name", "_cell.value")
-    per_value = cells.groupBy(group_column, "column_name", "value").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return per_value.groupBy(group_column, "column_name").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0)))
-        .cast("bigint")
-        .alias("null_count"),
-        F.count("value").cast("bigint").alias("distinct_count"),
+        ).alias("_c"),
+    ).select(group_column, "_c.column_name", "rows", "_c.null_count")
+    branches = []
+    for c in columns:
+        value = F.col(c)
+        if isinstance(df.schema[c].dataType, T.MapType):
+            value = value.cast("string")
+        branches.append(
+            df.select(group_column, value.alias("_v"))
+            .where(F.col("_v").isNotNull())
+            .distinct()
+            .groupBy(group_column)
+            .agg(F.count(F.lit(1)).alias("distinct_count"))
+            .select(group_column, F.lit(c).alias("column_name"), "distinct_count")
+        )
+    distinct = branches[0]
+    for branch in branches[1:]:
+        distinct = distinct.unionByName(branch)
+    return nulls.join(distinct, [group_column, "column_name"], "left").select(
+        group_column,
+        "column_name",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("null_count").cast("bigint").alias("null_count"),
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
     )
 
 
