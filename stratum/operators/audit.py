@@ -380,3 +380,33 @@ def layer_count_gaps(log: DataFrame) -> DataFrame:
         F.col("silver_rows").cast("bigint").alias("silver_rows"),
         (F.col("silver_rows") - F.col("landing_rows")).cast("bigint").alias("difference"),
     )
+
+
+def landing_gaps(log: DataFrame) -> DataFrame:
+    """Stretches of calendar days without a successful landing, per table.
+
+    A load's day is the date of its logged time.  Days with at least one
+    successful landing-stage load are reduced to distinct (table, day) pairs
+    first -- at most one row per table and calendar day, however many loads
+    or retries the log holds -- and consecutive pairs more than one day apart
+    form a gap: ``missed_days`` days between ``last_load_day`` and
+    ``next_load_day``.
+    """
+    days = (
+        log.where(F.col("success") & F.col("Layer").isin(*LANDING_LAYERS))
+        .select(
+            canonical_table(F.col("table_name")).alias("table_name"),
+            F.to_date("timestamp").alias("last_load_day"),
+        )
+        .distinct()
+    )
+    following = Window.partitionBy("table_name").orderBy("last_load_day")
+    paired = days.select(
+        "table_name",
+        "last_load_day",
+        F.lead("last_load_day").over(following).alias("next_load_day"),
+    )
+    missed = F.date_diff("next_load_day", "last_load_day") - F.lit(1)
+    return paired.where(missed > 0).select(
+        "table_name", "last_load_day", "next_load_day", missed.cast("int").alias("missed_days")
+    )

@@ -300,3 +300,25 @@ FROM r
 WHERE landing_loads > 0 AND silver_loads > 0
   AND landing_rows IS DISTINCT FROM silver_rows
 """
+
+
+def landing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a table had no successful landing load."""
+    return ops.landing_gaps(_log(spark, tables_dir))
+
+
+LANDING_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT lower(trim(table_name)) AS table_name, CAST(timestamp AS DATE) AS last_load_day
+  FROM ingestion_log WHERE success AND Layer IN ('bronze', 'landing')
+),
+p AS (
+  SELECT table_name, last_load_day,
+         lead(last_load_day) OVER (PARTITION BY table_name ORDER BY last_load_day)
+           AS next_load_day
+  FROM d
+)
+SELECT table_name, last_load_day, next_load_day,
+       (next_load_day - last_load_day - 1)::INTEGER AS missed_days
+FROM p WHERE next_load_day - last_load_day > 1
+"""

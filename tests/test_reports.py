@@ -22,6 +22,7 @@ CASES = [
     (audit.watermark_restore, audit.WATERMARK_RESTORE_SQL),
     (audit.watermark_regression, audit.WATERMARK_REGRESSION_SQL),
     (audit.layer_count_reconciliation, audit.LAYER_COUNT_RECONCILIATION_SQL),
+    (audit.landing_gaps, audit.LANDING_GAPS_SQL),
     (control.active_loads, control.ACTIVE_LOADS_SQL),
     (control.control_table_validation, control.CONTROL_TABLE_VALIDATION_SQL),
     (control.stale_active_tables, control.STALE_ACTIVE_TABLES_SQL),
@@ -143,3 +144,30 @@ def test_extract_backlog_edge_rows(spark, tmp_path):
         5: (False, None, None, None),
         6: (True, 4, 0, None),
     }
+
+
+def test_landing_gaps_edge_rows(spark):
+    import datetime as dt
+
+    from stratum.operators.audit import landing_gaps
+
+    def at(day, hour=6):
+        return dt.datetime(2024, 3, day, hour, 5)
+
+    # Made-up audit rows for the test: names differ in case and spacing,
+    # a legacy row has no success flag, one load failed, silver is not landing.
+    log = spark.createDataFrame(
+        [
+            ("Orders ", "bronze", at(1), True),
+            ("orders", "landing", at(1, 9), True),
+            ("orders", "bronze", at(2), None),
+            ("orders", "bronze", at(3), False),
+            ("orders", "silver", at(4), True),
+            ("ORDERS", "landing", at(5), True),
+            ("orders", "bronze", at(6), True),
+            ("fx", "bronze", at(1), True),
+        ],
+        "table_name string, Layer string, timestamp timestamp_ntz, success boolean",
+    )
+    got = sorted(tuple(r) for r in landing_gaps(log).collect())
+    assert got == [("orders", dt.date(2024, 3, 1), dt.date(2024, 3, 5), 3)]
