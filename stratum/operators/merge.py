@@ -12,12 +12,15 @@ Rules, for target ``T``, batch ``S`` and key columns ``K``:
   is a conflict and must stop the load before anything is written.
 * Repeated target keys are each replaced, so the row count stays.
 
-Plan shape: the target is reduced to one row per key with its copy count
-(partial aggregation first, so a hot key costs one row per map task), the
-batch is joined to that key table, and each matched batch row is repeated once
-per target copy.  Unmatched target rows come from an anti-join.  No side is
-forced into a broadcast: adaptive execution broadcasts the batch key set at
-run time when it measures small and splits skewed partitions otherwise.
+Plan shape: the batch keys are reduced to distinct keys, the target's key
+column is semi-joined to them and counted per key (partial aggregation
+first, so a hot key costs one row per map task), the batch is joined to that
+copy table, and each matched batch row is repeated once per target copy.
+Unmatched target rows come from an anti-join.  No side is forced into a
+broadcast: when the batch key set measures small, adaptive execution
+broadcasts it, the target is filtered where it is scanned and only matched
+keys are shuffled; otherwise both sides shuffle on the key and skewed
+partitions are split.
 """
 
 from __future__ import annotations
@@ -104,16 +107,22 @@ def assert_no_conflicts(
         )
 
 
+def target_copies(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Target copies per key, for the non-NULL keys the batch holds only."""
+    batch_keys = source.select(*keys).where(none_null(keys)).distinct()
+    return (
+        target.select(*keys)
+        .join(batch_keys, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+
+
 def _match_batch(
     target: DataFrame, source: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Batch rows with the number of target copies each one replaces."""
-    copies = (
-        target.where(none_null(keys))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    return source.join(copies, keys, "left")
+    return source.join(target_copies(target, source, keys), keys, "left")
 
 
 def upsert(
@@ -198,11 +207,7 @@ def merge_summary(
     per_key = (
         source.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .join(
-            target.where(none_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")),
-            keys,
-            "left",
-        )
+        .join(target_copies(target, source, keys), keys, "left")
     )
     matched = F.col("_copies").isNotNull()
     return per_key.agg(
