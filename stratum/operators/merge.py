@@ -74,7 +74,9 @@ def merge_conflicts(
     ``source_rows`` counts the batch rows with the key (exact repeats count)
     and ``target_rows`` the target rows.  Keys with a NULL part never match,
     so they never conflict.  Both sides are aggregated before the join, so
-    the join runs on one row per key whatever the skew.
+    the join runs on one row per key whatever the skew, and the target is
+    counted only for the batch's repeated keys (usually few, so adaptive
+    execution broadcasts them and filters the target as it is scanned).
     """
     keys = key_columns(keys)
     batch_counts = (
@@ -84,7 +86,8 @@ def merge_conflicts(
         .where(F.col("source_rows") > 1)
     )
     target_counts = (
-        target.where(none_null(keys))
+        target.select(*keys)
+        .join(batch_counts.select(*keys), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("target_rows"))
     )
