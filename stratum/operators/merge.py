@@ -172,14 +172,14 @@ def merge_counts(
     )
 
 
-def split_conflicting_rows(
-    batch: DataFrame, keys: str | Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Separate batch rows whose key is held by two or more different rows.
+def flag_conflicting_rows(
+    batch: DataFrame, keys: str | Sequence[str], flag: str = "_ambiguous"
+) -> DataFrame:
+    """Distinct batch rows with ``flag`` true where the key is ambiguous.
 
-    Exact repeats count once.  Returns ``(clean, quarantine)``: the
-    quarantined rows take no part in the merge, so the target keeps its rows
-    for those keys.  Rows with a NULL key part never conflict.
+    A key is ambiguous when two or more different rows hold it; exact
+    repeats count once and rows with a NULL key part never conflict.  The
+    ambiguous keys are aggregated first, so the join back is one-to-one.
     """
     keys = key_columns(keys)
     distinct_rows = batch.dropDuplicates()
@@ -188,10 +188,25 @@ def split_conflicting_rows(
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 1)
-        .select(*keys)
+        .select(*keys, F.lit(True).alias(flag))
     )
-    clean = distinct_rows.join(ambiguous, keys, "left_anti")
-    quarantine = distinct_rows.join(ambiguous, keys, "left_semi")
+    return distinct_rows.join(ambiguous, keys, "left").select(
+        *distinct_rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)
+    )
+
+
+def split_conflicting_rows(
+    batch: DataFrame, keys: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Separate batch rows whose key is held by two or more different rows.
+
+    Exact repeats count once.  Returns ``(clean, quarantine)``: the
+    quarantined rows take no part in the merge, so the target keeps its rows
+    for those keys.  Rows with a NULL key part never conflict.
+    """
+    flagged = flag_conflicting_rows(batch, keys)
+    clean = flagged.where(~F.col("_ambiguous")).drop("_ambiguous")
+    quarantine = flagged.where(F.col("_ambiguous")).drop("_ambiguous")
     return clean, quarantine
 
 

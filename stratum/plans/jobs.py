@@ -30,6 +30,7 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +57,8 @@ from stratum.operators.quality import exact_repeat_reasons
 from stratum.operators.merge import (
     KeyConflictError,
     SchemaDriftError,
+    flag_conflicting_rows,
     merge_summary,
-    split_conflicting_rows,
     upsert,
 )
 from stratum.operators.watermark import is_incremental, watermark_filter
@@ -396,13 +397,24 @@ def bronze_to_silver(
             batch = replay_history(batch, "run_stamp", keys)
         data = batch.select(*columns)
         if conflicts == "quarantine":
-            data, quarantine = split_conflicting_rows(data, keys)
-            quarantine.write.mode("overwrite").parquet(
-                lake.snapshot_path("quarantine", domain, classification, table, ctx.run_time)
-            )
-        # The batch this run applies is written once, as the run's silver
-        # snapshot, and read back for the conflict check, counts and merge.
-        data.write.mode("overwrite").parquet(snapshot)
+            # Both outputs come from one deduplication and key count, kept
+            # (recomputable) until both are written.
+            flagged = flag_conflicting_rows(data, keys).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                flagged.where(F.col("_ambiguous")).drop("_ambiguous").write.mode(
+                    "overwrite"
+                ).parquet(
+                    lake.snapshot_path("quarantine", domain, classification, table, ctx.run_time)
+                )
+                flagged.where(~F.col("_ambiguous")).drop("_ambiguous").write.mode(
+                    "overwrite"
+                ).parquet(snapshot)
+            finally:
+                flagged.unpersist()
+        else:
+            # The batch this run applies is written once, as the run's silver
+            # snapshot, and read back for the conflict check, counts and merge.
+            data.write.mode("overwrite").parquet(snapshot)
         data = spark.read.parquet(snapshot)
         counted = merge_summary(target, data, keys).collect()[0]
         if counted["conflicting_keys"] and conflicts != "quarantine":
