@@ -13,6 +13,7 @@ from stratum.operators.merge import (
     KeyConflictError,
     SchemaDriftError,
     assert_no_conflicts,
+    flag_conflicting_rows,
     merge_conflicts,
     merge_counts,
     merge_summary,
@@ -100,6 +101,26 @@ def test_quarantine_keeps_only_unambiguous_rows(spark):
     assert rows(quarantine) == [(2, "x"), (2, "y")]
 
 
+def test_flagged_rows_match_brute_force_on_composite_keys(spark):
+    batch_rows = [
+        (1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (1, None, "x"),
+        (1, None, "y"), (None, 2, "p"), (None, 2, "q"), (2, 2, None), (2, 2, None),
+        (2, 3, None), (2, 3, "z"),
+    ]
+    flagged = flag_conflicting_rows(
+        spark.createDataFrame(batch_rows, "a int, b int, v string"), ["a", "b"]
+    )
+    distinct = set(batch_rows)
+    held = {}
+    for a, b, v in distinct:
+        if a is not None and b is not None:
+            held[(a, b)] = held.get((a, b), 0) + 1
+    expected = sorted(
+        ((a, b, v, held.get((a, b), 0) > 1) for a, b, v in distinct), key=repr
+    )
+    assert rows(flagged) == expected
+
+
 def test_hot_target_key_expands_in_chunks(spark):
     counted = spark.createDataFrame([("hot", 250), ("cold", 1)], "v string, n long")
     expanded = expand_counts(counted, "n", chunk=100)
