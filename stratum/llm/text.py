@@ -85,6 +85,23 @@ def held_out(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 1, F.lit(False))
 
 
+def most_common(counts: DataFrame, key: str, limit: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (sorted) and counts ``n`` of the most frequent rows, at most ``limit``.
+
+    The least count is a power of two, the lowest that keeps the bound.
+    """
+    level = F.floor(F.log2("n")).cast("int")
+    sizes = {r["level"]: r["count"] for r in counts.where(F.col("n") >= least).groupBy(level.alias("level")).count().collect()}
+    floor, total = max(sizes, default=0) + 1, 0
+    while floor > 0 and total + sizes.get(floor - 1, 0) <= limit:
+        floor -= 1
+        total += sizes.get(floor, 0)
+    table = counts.where(F.col("n") >= max(2**floor, least)).select(key, "n").toArrow()
+    keys = table[key].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table["n"].to_numpy()[order]
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
