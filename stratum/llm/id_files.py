@@ -145,7 +145,7 @@ def write_id_files(
         store, at = fs.FileSystem.from_uri(folder)
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-        end = np.array([end_id], encoder.dtype).tobytes()
+        end = np.array([end_id], encoder.dtype)
         keys, sizes, out = [], [], None
         for batch in batches:
             if not batch.num_rows:
@@ -154,10 +154,9 @@ def write_id_files(
                 store.create_dir(at, recursive=True)
                 out = store.open_output_stream(f"{at}/{name}.ids")
             keys.append(batch.column("key").to_numpy())
-            for one in text_bytes(batch.column("text")):
-                ids = encoder.encode(one) + end
-                out.write(ids)
-                sizes.append(len(ids) // encoder.dtype.itemsize)
+            for ids in encoder.encode(text_bytes(batch.column("text"))):
+                out.write(np.concatenate([ids, end]).tobytes())
+                sizes.append(len(ids) + 1)
         if out is None:
             return
         out.close()

@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.text import held_out, mix, most_common, spaced_words, stored, text_bytes, word_hashes
+from stratum.llm.text import held_out, mix, most_common, stored, text_bytes, word_hashes
 from stratum.sources.tables import read_table
 
-END = b"\n"  # ends each text; no word can hold it
+END = mix(np.zeros(1, np.uint64), 13)  # stands for the end of a text
 CHUNK = 2_000_000  # tokens counted at once
 KNOWN = 2**20  # words in the broadcast table, at most (16 MB)
 FILTER_BITS = 2**28  # of the Bloom filter (32 MB)
@@ -32,9 +32,9 @@ SEGMENTS = 256  # parts of the filter that are built apart
 BLEND = 0.6  # weight of the word pair
 
 
-def tokens(text: bytes) -> np.ndarray:
-    """Hashes of a text's words and of its end."""
-    return word_hashes([*spaced_words(text), END])
+def tokens(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Hashes of each text's words and of its end."""
+    return (np.concatenate([words, END]) for words in word_hashes(texts))
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
@@ -57,9 +57,9 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
                 )
 
         for batch in batches:
-            for text in text_bytes(batch.column(0)):
-                waiting.append(tokens(text))
-                size += len(waiting[-1])
+            for words in tokens(text_bytes(batch.column(0))):
+                waiting.append(words)
+                size += len(words)
                 if size >= CHUNK:
                     yield from counted()
                     waiting, size = [], 0
@@ -168,10 +168,10 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
         for batch in batches:
             ids, texts, size = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text"))):
+            for doc_id, words in zip(batch.column("doc_id").to_pylist(), tokens(text_bytes(batch.column("text")))):
                 ids.append(doc_id)
-                texts.append(tokens(text))
-                size += len(texts[-1])
+                texts.append(words)
+                size += len(words)
                 if size > 100_000:
                     yield scored(ids, texts)
                     ids, texts, size = [], [], 0

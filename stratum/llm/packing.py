@@ -43,12 +43,13 @@ def document_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(path)
-        end = np.array([end_id], encoder.dtype).tobytes()
+        end = np.array([end_id])
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text"))):
-                ids = np.frombuffer(encoder.encode(text) + end, encoder.dtype).astype("<u4")
+            texts = text_bytes(batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+                ids = np.concatenate([ids, end]).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     some = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(some), zlib.crc32(some), part, seen[len(some)]))

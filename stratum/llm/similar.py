@@ -25,29 +25,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import components
-from stratum.llm.text import mix, most_common, spaced_words, stored, text_bytes, word_hashes
+from stratum.llm.text import distinct, mix, most_common, stored, text_bytes, word_hashes
 from stratum.sources.tables import read_table
 
+# Odd factors that tell an n-gram's places and its length apart.
+WEIGHTS = mix(np.arange(64, dtype=np.uint64), 5) | np.uint64(1)
 CHUNK = 4_000_000  # n-grams counted at once
 COMMON = 2**20  # n-grams known to be common, at most (12 MB)
 LONG_LIST = 32  # lists from here on are entered by position only
 FILTER_BITS = 2**26  # of the filter that selects documents to compare (8 MB)
 
 
-def shingles(text: bytes, width: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's word n-grams.
+def shingles(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's word n-grams.
 
     A text of fewer words is one n-gram of all of them, an empty one has none.
     """
-    words = word_hashes(spaced_words(text))
-    width = min(width, len(words))
-    if not width:
-        return words
-    last = len(words) - width + 1
-    total = mix(words[:last], width)
-    for step in range(1, width):
-        total = mix(total + words[step : last + step])
-    return np.unique(total)
+    for words in word_hashes(texts):
+        size = min(width, len(words))
+        if size:
+            last = len(words) - size + 1
+            total = words[:last] * WEIGHTS[size]
+            for step in range(1, size):
+                total = total * WEIGHTS[0] + words[step : last + step]
+            words = mix(total)
+        yield distinct(words)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
             )
 
         for batch in batches:
-            for text in text_bytes(batch.column(0)):
-                waiting.append(shingles(text, width))
-                size += len(waiting[-1])
+            for own in shingles(text_bytes(batch.column(0)), width):
+                waiting.append(own)
+                size += len(own)
                 if size >= CHUNK:
                     yield repeated()
                     waiting, size = [], 0
@@ -96,8 +98,7 @@ def prefix_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
         tokens, counts = common.value
         for batch in batches:
             sizes, rarest = [], []
-            for text in text_bytes(batch.column("text")):
-                own = shingles(text, width)
+            for own in shingles(text_bytes(batch.column("text")), width):
                 rank = np.zeros(len(own), np.int64)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
@@ -146,7 +147,7 @@ def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
             some = np.flatnonzero(wanted.value[slots >> 5] >> (slots & 31).astype(np.uint32) & 1)
             texts = text_bytes(batch.column("text").take(pa.array(some)))
             # Half of each hash is enough to tell two documents' n-grams apart.
-            halves = [np.unique(shingles(t, width).astype(np.uint32)).view(np.int32) for t in texts]
+            halves = [distinct(own.astype(np.uint32)).view(np.int32) for own in shingles(texts, width)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[some]), pa.array(halves, pa.list_(pa.int32()))], ["node", "tokens"]
             )

@@ -7,11 +7,11 @@ word alone is worked out once per distinct word and remembered.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +64,6 @@ class Remembered(dict):
         return value
 
 
-WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest)
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A stable 64-bit hash of each word."""
-    return np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
-
-
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all others."""
     x = values + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
@@ -80,6 +72,66 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+# Words are hashed as polynomials over the whole text at once: byte ``i`` adds
+# its key times BASE^i to a running sum, and a word is the difference of two
+# sums, divided by the power at its start.
+BYTE_KEYS = mix(np.arange(256, dtype=np.uint64), 11) | np.uint64(1)
+BASE = 0xA0761D6478BD642F
+GROUP = 2**20  # bytes hashed together
+
+
+@functools.lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """BASE^i and BASE^-i modulo 2^64 for i < size."""
+    both = []
+    for base in (BASE, pow(BASE, -1, 2**64)):
+        row = np.full(size, base, np.uint64)
+        row[0] = 1
+        both.append(np.cumprod(row, dtype=np.uint64))
+    return both[0], both[1]
+
+
+def word_hashes(texts: list[bytes], table: bytes = LOWER) -> list[np.ndarray]:
+    """Stable 64-bit hashes of each text's words.
+
+    ``table`` translates the bytes first: with LOWER words stand between ASCII
+    white space, with LOWER_ALNUM they are runs of letters and digits.
+    """
+    hashes, group, size = [], [], 0
+    for number, text in enumerate(texts, 1):
+        group.append(text)
+        size += len(text) + 1
+        if size >= GROUP or number == len(texts):
+            hashes += hash_group(group, table)
+            group, size = [], 0
+    return hashes
+
+
+def hash_group(texts: list[bytes], table: bytes) -> list[np.ndarray]:
+    joined = np.frombuffer(b" ".join([b"", *texts, b""]).translate(table), np.uint8)
+    found, starts, _ = find_words(joined)
+    cuts = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return [found[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+
+
+def find_words(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word of some bytes that begin and end with a space."""
+    up, down = powers(1 << (len(joined) - 1).bit_length())
+    word = (joined != 32) & ((joined < 9) | (joined > 13))
+    edges = np.flatnonzero(word[1:] != word[:-1])
+    sums = BYTE_KEYS[joined]
+    sums *= up[: len(joined)]
+    np.cumsum(sums, out=sums)
+    before, last = edges[::2], edges[1::2]
+    return mix((sums[last] - sums[before]) * down[before]), before + 1, last + 1
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; much faster than numpy's own for short arrays."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def held_out(key: str, folds: int) -> Column:
     """True for the rows kept from training: crc32 of the key as text, mod ``folds``, is 1."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 1, F.lit(False))

@@ -10,7 +10,6 @@ column.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.llm.text import alnum_words, held_out, text_bytes, word_hashes
+from stratum.llm.text import LOWER_ALNUM, held_out, text_bytes, word_hashes
 from stratum.llm.training import labelled_sample
 from stratum.sources.tables import read_table
 
@@ -37,16 +36,16 @@ FUNCTION_WORDS = {
 }
 
 
-def word_rows(text: bytes) -> np.ndarray:
-    """The embedding rows of a text's words."""
-    return (word_hashes(alnum_words(text)) & np.uint64(2**BITS - 1)).astype(np.int32)
+def word_rows(texts: list[bytes]) -> list[np.ndarray]:
+    """The embedding rows of each text's words."""
+    return [(w & np.uint64(2**BITS - 1)).astype(np.int32) for w in word_hashes(texts, LOWER_ALNUM)]
 
 
 def language_rows() -> np.ndarray:
     """For each embedding row, the language it is a function word of, from 1, or 0."""
     table = np.zeros(2**BITS, np.uint8)
-    for number, words in enumerate(FUNCTION_WORDS.values(), 1):
-        table[word_rows(words.encode())] = number
+    for number, rows in enumerate(word_rows([w.encode() for w in FUNCTION_WORDS.values()]), 1):
+        table[rows] = number
     return table
 
 
@@ -199,7 +198,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, limit: in
 
     @F.arrow_udf(T.BinaryType())
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([word_rows(t).tobytes() for t in text_bytes(texts)], pa.binary())
+        return pa.array([rows.tobytes() for rows in word_rows(text_bytes(texts))], pa.binary())
 
     known = labelled_sample(docs, labels, "toxic", folds, limit).select("doc_id", "label", hashed("text").alias("rows"))
     known = sorted(known.collect(), key=lambda r: (r["doc_id"], bytes(r["rows"])))
@@ -229,9 +228,9 @@ def toxicity_scorer(spark: SparkSession, net: TextNet | None, text: str = "text"
         model, languages = shared.value
         margins: list[np.ndarray] = []
         waiting, words = [], 0
-        for text in text_bytes(texts):
-            waiting.append(word_rows(text))
-            words += len(waiting[-1])
+        for rows in word_rows(text_bytes(texts)):
+            waiting.append(rows)
+            words += len(rows)
             if words > 100_000:
                 margins.append(model.margins(waiting, languages))
                 waiting, words = [], 0
