@@ -32,9 +32,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-time", default=None, help="run time, default now (minute)")
     parser.add_argument("--tables", nargs="*", default=None, help="load only these tables")
     parser.add_argument("--parallel", type=int, default=1, help="tables loaded at once")
-    parser.add_argument("--continue-on-failure", action="store_true")
-    parser.add_argument("--resume", action="store_true")
-    parser.add_argument("--quarantine", action="store_true", help="quarantine flagged rows")
+    parser.add_argument(
+        "--quarantine", action="store_true", help="set ambiguous keys aside instead of stopping the table"
+    )
+    parser.add_argument(
+        "--bronze-quarantine", action="store_true", help="set repeats and rows without key or watermark aside"
+    )
     args = parser.parse_args(argv)
 
     run_time = args.run_time or dt.datetime.now().replace(second=0, microsecond=0)
@@ -45,10 +48,9 @@ def main(argv: list[str] | None = None) -> None:
         ctx,
         control,
         tables=args.tables,
-        on_failure="continue" if args.continue_on_failure else "stop",
-        resume=args.resume,
         parallel_tables=args.parallel,
-        bronze_quarantine=args.quarantine,
+        quarantine=args.quarantine,
+        bronze_quarantine=args.bronze_quarantine,
     )
     audit.orderBy("table_name", "Layer").show(1000, truncate=False)
 

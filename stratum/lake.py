@@ -124,20 +124,10 @@ def run_tag(run_time) -> str:
     return stamp_of(run_time).replace("/", "")
 
 
-def current_version_path(
-    spark: SparkSession, lake: Lake, database: str, table: str, before_run=None
-) -> str | None:
-    """Folder of the newest complete version, or None if there is none.
-
-    With ``before_run``, versions written by that run or later are ignored,
-    so a rerun of a stage starts from the state before its first attempt.
-    """
+def current_version_path(spark: SparkSession, lake: Lake, database: str, table: str) -> str | None:
+    """Folder of the newest complete version, or None if there is none."""
     base = lake.versions_path(database, table)
-    limit = run_tag(before_run) if before_run is not None else None
     for version in reversed(version_dirs(spark, lake, database, table)):
-        tag = version.split("-", 1)[1] if "-" in version else None
-        if limit is not None and tag is not None and tag.isdigit() and tag >= limit:
-            continue
         path = f"{base}/{version}"
         if path_exists(spark, f"{path}/_SUCCESS"):
             return path
@@ -187,15 +177,13 @@ def write_version(
     return path
 
 
-def read_current(
-    spark: SparkSession, lake: Lake, database: str, table: str, before_run=None
-) -> DataFrame | None:
+def read_current(spark: SparkSession, lake: Lake, database: str, table: str) -> DataFrame | None:
     """The current version of a table by path, or None if it was never written.
 
     Reading does not touch the catalog; names are pointed at versions when
     they are written (:func:`write_version`) or by :func:`register_all`.
     """
-    path = current_version_path(spark, lake, database, table, before_run)
+    path = current_version_path(spark, lake, database, table)
     if path is None:
         return None
     return spark.read.parquet(path)

@@ -13,10 +13,11 @@ control ``Layer``   job                             audit ``Layer``
 ==================  ==============================  =====================
 
 Every job writes its data first, then appends one audit row, then (landing
-and gold) moves the control row's mark -- so a failure between steps is
-repaired by a rerun.  The audit ``timestamp`` is the run time, which makes
-it the run's identity: a rerun skips every stage that already has a success
-row for that run (:func:`medallion_load` with ``resume=True``).
+and gold) moves the control row's mark.  The audit ``timestamp`` is the run
+time; its minute is the run's identity.  Loading the same run again skips every
+stage that has a success row and repairs the rest: landed runs that bronze has
+not taken and bronze batches that silver has not applied are remembered by
+name, so a later run picks up whatever an earlier one left.
 
 Only control rows and per-load metric values reach the driver; all table
 data moves between Spark stages and files.
@@ -30,11 +31,11 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import (
+    STAMP_FORMAT,
     any_null,
     as_datetime,
     parse_key_list,
@@ -46,8 +47,10 @@ from stratum.lake import (
     current_version_path,
     empty_like,
     glob_paths,
+    list_dirs,
     read_current,
     register_view,
+    run_tag,
     write_version,
 )
 from stratum.operators.control import CONTROL_SCHEMA, active_loads, validation_reasons
@@ -84,10 +87,6 @@ STAGES = (
     ("SilverToGold", "gold"),
 )
 
-# Reasons that stop a control row before any extract.
-BLOCKING_REASONS = ("inc_without_key", "inc_without_watermark", "duplicate_active", "unknown_layer")
-
-
 @dataclass(frozen=True)
 class ServingDatabase:
     """The JDBC database gold tables are published to."""
@@ -258,18 +257,36 @@ def source_to_landing(ctx: LoadContext, row: Mapping) -> dict:
     return record
 
 
-def _consumed_runs_path(ctx: LoadContext, row: Mapping) -> str:
-    return f"{ctx.lake.root}/state/bronze_runs/{row['domain']}/{row['classification']}/{row['table_name']}"
+def _state_path(ctx: LoadContext, step: str, row: Mapping) -> str:
+    return f"{ctx.lake.root}/state/{step}/{row['domain']}/{row['classification']}/{row['table_name']}"
 
 
 def pending_landing_runs(ctx: LoadContext, row: Mapping) -> list[str]:
-    """Landed runs of the table that no bronze load has consumed yet."""
+    """Landed runs for this run's bronze batch: those no other batch has taken.
+
+    Runs that an unfinished attempt of the same load took are included, so
+    trying again gives the same batch.
+    """
     landed = landed_runs(ctx.spark, ctx.lake, row["domain"], row["classification"], row["table_name"])
-    path = _consumed_runs_path(ctx, row)
-    consumed = set()
-    if glob_paths(ctx.spark, f"{path}/*.parquet"):
-        consumed = {r[0] for r in ctx.spark.read.parquet(path).select("run_stamp").distinct().collect()}
-    return [stamp for stamp in landed if stamp not in consumed]
+    path, taken = _state_path(ctx, "bronze_runs", row), set()
+    batches = [b for b in list_dirs(ctx.spark, path) if b != f"batch=b{run_tag(ctx.run_time)}"]
+    if batches:
+        read = ctx.spark.read.parquet(*(f"{path}/{b}" for b in batches))
+        taken = {r[0] for r in read.select("run_stamp").distinct().collect()}
+    return [stamp for stamp in landed if stamp not in taken]
+
+
+def _log_quarantine(ctx: LoadContext, row: Mapping, layer: str, run_time, held: DataFrame) -> None:
+    """Write the count per landed run and reason, once however often it is tried."""
+    load = f"{layer}-{row['domain']}-{row['classification']}-{row['table_name']}-{run_tag(run_time)}"
+    held.select(
+        F.lit(row["table_name"]).alias("table_name"),
+        ts_lit(ctx.run_time).alias("timestamp"),
+        "run_stamp",
+        F.explode("reasons").alias("reason"),
+    ).groupBy("table_name", "timestamp", "run_stamp", "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    ).write.mode("overwrite").parquet(f"{ctx.lake.root}/quarantine_log/load={load}")
 
 
 def _quarantine(ctx: LoadContext, row: Mapping, landed: DataFrame) -> DataFrame:
@@ -277,8 +294,7 @@ def _quarantine(ctx: LoadContext, row: Mapping, landed: DataFrame) -> DataFrame:
 
     Rows with a NULL merge-key part, a NULL watermark, or that repeat an
     identical row go to ``quarantine/{d}/{c}/{t}/{stamp}/rows`` with their
-    reasons; the count per landed run and reason is appended to
-    ``quarantine_log``.  The flagged batch is written once and read back, so
+    reasons; the count per landed run and reason goes to ``quarantine_log``.  The flagged batch is written once and read back, so
     the landed files are scanned a single time.
     """
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
@@ -292,15 +308,7 @@ def _quarantine(ctx: LoadContext, row: Mapping, landed: DataFrame) -> DataFrame:
     flagged = ctx.spark.read.parquet(f"{folder}/flagged")
     held = flagged.where(F.size("reasons") > 0)
     held.write.mode("overwrite").parquet(f"{folder}/rows")
-    summary = held.select(
-        F.lit(table).alias("table_name"),
-        ts_lit(ctx.run_time).alias("timestamp"),
-        "run_stamp",
-        F.explode("reasons").alias("reason"),
-    ).groupBy("table_name", "timestamp", "run_stamp", "reason").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    summary.write.mode("append").parquet(f"{ctx.lake.root}/quarantine_log")
+    _log_quarantine(ctx, row, "bronze", ctx.run_time, held)
     return flagged.where(F.size("reasons") == 0).drop("reasons")
 
 
@@ -322,6 +330,11 @@ def landing_to_bronze(
     """
     if runs is None:
         runs = pending_landing_runs(ctx, row)
+    if not runs:
+        # A later run has taken everything already.
+        record = _record(row, "bronze", ctx, **_counts(0))
+        append_records(ctx, [record])
+        return record
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
     landed = landing_scan(ctx.spark, ctx.lake, domain, classification, table, runs)
     if quarantine:
@@ -334,20 +347,27 @@ def landing_to_bronze(
     database = ctx.lake.layer_database("bronze", domain, classification)
     register_view(ctx.spark, database, table, path)
     consumed = ctx.spark.createDataFrame([(stamp,) for stamp in runs], "run_stamp string")
-    consumed.write.mode("append").parquet(_consumed_runs_path(ctx, row))
+    taken = f"{_state_path(ctx, 'bronze_runs', row)}/batch=b{run_tag(ctx.run_time)}"
+    consumed.write.mode("overwrite").parquet(taken)
     record = _record(row, "bronze", ctx, **_counts(rows))
     append_records(ctx, [record])
     return record
 
 
-def _current_bronze(ctx: LoadContext, row: Mapping) -> DataFrame:
-    """This run's bronze batch, read from its snapshot folder in the lake."""
-    domain, classification, table = row["domain"], row["classification"], row["table_name"]
-    path = ctx.lake.snapshot_path("bronze", domain, classification, table, ctx.run_time)
-    if not glob_paths(ctx.spark, f"{path}/_SUCCESS"):
-        raise FileNotFoundError(f"no bronze batch of {table} for run {stamp_of(ctx.run_time)}")
-    register_view(ctx.spark, ctx.lake.layer_database("bronze", domain, classification), table, path)
-    return ctx.spark.read.parquet(path)
+def unapplied_batches(ctx: LoadContext, row: Mapping) -> list[str]:
+    """Run stamps of the bronze batches that silver still lacks, oldest first.
+
+    What a batch did is recorded after its silver version is written; should
+    the record be missing, the version's own tag tells that it was applied.
+    """
+    spark, lake = ctx.spark, ctx.lake
+    place = row["domain"], row["classification"], row["table_name"]
+    written = glob_paths(spark, f"{lake.snapshot_glob('bronze', *place)}/_SUCCESS")
+    stamps = ["/".join(path.split("/")[-5:-1]) for path in written]
+    applied = {d.removeprefix("batch=b") for d in list_dirs(spark, _state_path(ctx, "silver_batches", row))}
+    base = lake.versions_path(lake.layer_database("silver", *place[:2]), place[2])
+    applied |= {path.split("/")[-2].partition("-")[2] for path in glob_paths(spark, f"{base}/*/_SUCCESS")}
+    return sorted(stamp for stamp in stamps if stamp.replace("/", "") not in applied)
 
 
 @_logged("silver")
@@ -357,91 +377,109 @@ def bronze_to_silver(
     batch: DataFrame | None = None,
     conflicts: str = "fail",
 ) -> dict:
-    """Apply the bronze batch to silver: keyed upsert for ``INC``, else replace.
+    """Bring silver up to date: keyed upserts for ``INC``, else replacement.
+
+    All bronze batches that silver lacks are applied, oldest first, each to the
+    current version; if one fails, the newer ones wait for it.  A full load
+    needs only the newest.  ``batch`` applies one given batch instead.
 
     Before anything is written the batch schema is compared with silver and
     the batch is checked for keys that would match one silver row several
     times.  With ``conflicts="fail"`` such a batch stops the load and silver
     stays as it was; with ``conflicts="quarantine"`` exact repeats count
     once, rows of ambiguous keys go to a quarantine folder and the rest is
-    merged.  The applied batch is written once, as this run's silver
-    snapshot, and every later step reads it from there.  Inserted and
-    updated counts are measured on key columns only; an empty batch leaves
-    silver as it is.  A rerun merges into the silver version from before
-    this run.
+    merged.  The record's counts are the sums over the applied batches.
     """
     spark, lake = ctx.spark, ctx.lake
+    place = row["domain"], row["classification"], row["table_name"]
+    if batch is not None:
+        totals = [_apply_batch(ctx, row, batch, ctx.run_time, conflicts)]
+    else:
+        stamps, totals = unapplied_batches(ctx, row), []
+        if not is_incremental(row["merge_strategy"]):
+            for stamp in stamps[:-1]:
+                _mark_applied(ctx, row, stamp, {})
+            stamps = stamps[-1:]
+        for stamp in stamps:
+            when = dt.datetime.strptime(stamp, "%Y/%m/%d/%H%M")
+            bronze = spark.read.parquet(lake.snapshot_path("bronze", *place, when))
+            totals.append(_apply_batch(ctx, row, bronze, when, conflicts))
+            _mark_applied(ctx, row, stamp, totals[-1])
+    summed = [sum(t[k] for t in totals) for k in ("Total_row_count", "Records_inserted", "Records_updated")]
+    record = _record(row, "silver", ctx, **_counts(*summed))
+    append_records(ctx, [record])
+    return record
+
+
+def _mark_applied(ctx: LoadContext, row: Mapping, stamp: str, counts: dict) -> None:
+    """Record which run applied a bronze batch, and what it did."""
+    done = [(stamp, stamp_of(ctx.run_time), counts.get("Records_inserted"), counts.get("Records_updated"))]
+    schema = "run_stamp string, applied_by string, Records_inserted long, Records_updated long"
+    path = f"{_state_path(ctx, 'silver_batches', row)}/batch=b{stamp.replace('/', '')}"
+    ctx.spark.createDataFrame(done, schema).write.mode("overwrite").parquet(path)
+
+
+def _set_ambiguous_aside(ctx: LoadContext, row: Mapping, batch: DataFrame, keys: list[str], run_time) -> DataFrame:
+    """The batch without rows whose key one landed run holds in different rows."""
+    place = row["domain"], row["classification"], row["table_name"]
+    has_runs = "run_stamp" in batch.columns
+    flagged = flag_conflicting_rows(batch, [*keys, "run_stamp"] if has_runs else keys)
+    folder = ctx.lake.snapshot_path("quarantine_silver", *place, run_time)
+    # Written once; both parts are read from there.
+    flagged.write.mode("overwrite").parquet(f"{folder}/flagged")
+    flagged = ctx.spark.read.parquet(f"{folder}/flagged")
+    held = flagged.where("_ambiguous").drop("_ambiguous")
+    held.write.mode("overwrite").parquet(f"{folder}/rows")
+    named = held if has_runs else held.withColumn("run_stamp", F.lit(stamp_of(run_time)))
+    _log_quarantine(ctx, row, "silver", run_time, named.withColumn("reasons", F.array(F.lit("ambiguous_key"))))
+    return flagged.where("not _ambiguous").drop("_ambiguous")
+
+
+def _apply_batch(ctx: LoadContext, row: Mapping, batch: DataFrame, run_time, conflicts: str) -> dict:
+    """Apply one batch to the current silver version; returns its counts."""
+    spark, lake = ctx.spark, ctx.lake
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
-    if batch is None:
-        batch = _current_bronze(ctx, row)
     database = lake.layer_database("silver", domain, classification)
-    snapshot = lake.snapshot_path("silver", domain, classification, table, ctx.run_time)
+    snapshot = lake.snapshot_path("silver", domain, classification, table, run_time)
     columns = [c for c in batch.columns if c != "run_stamp"]
-    if is_incremental(row["merge_strategy"]):
-        keys = parse_key_list(row["merge_key"])
-        target_path = current_version_path(spark, lake, database, table, before_run=ctx.run_time)
-        target = spark.read.parquet(target_path) if target_path is not None else None
-        if target is None:
-            target = empty_like(spark, batch.select(*columns).schema)
-        drift = schema_drift(target, batch.select(*columns))
-        if drift:
-            raise SchemaDriftError(f"batch differs from silver: {drift}")
-        runs = (
-            [r[0] for r in batch.select("run_stamp").distinct().collect()]
-            if "run_stamp" in batch.columns
-            else []
-        )
-        if len(runs) > 1:
-            # Several pending runs: applying them oldest first equals keeping,
-            # per key, the row of the latest run (conflicts checked per run).
-            batch = replay_history(batch, "run_stamp", keys)
-        data = batch.select(*columns)
-        if conflicts == "quarantine":
-            # Both outputs come from one deduplication and key count, kept
-            # (recomputable) until both are written.
-            flagged = flag_conflicting_rows(data, keys).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                flagged.where(F.col("_ambiguous")).drop("_ambiguous").write.mode(
-                    "overwrite"
-                ).parquet(
-                    lake.snapshot_path("quarantine", domain, classification, table, ctx.run_time)
-                )
-                flagged.where(~F.col("_ambiguous")).drop("_ambiguous").write.mode(
-                    "overwrite"
-                ).parquet(snapshot)
-            finally:
-                flagged.unpersist()
-        else:
-            # The batch this run applies is written once, as the run's silver
-            # snapshot, and read back for the conflict check, counts and merge.
-            data.write.mode("overwrite").parquet(snapshot)
-        data = spark.read.parquet(snapshot)
-        counted = merge_summary(target, data, keys).collect()[0]
-        if counted["conflicting_keys"] and conflicts != "quarantine":
-            raise KeyConflictError(
-                f"{counted['conflicting_keys']} keys occur in several batch rows "
-                "and match silver rows"
-            )
-        values = _counts(
-            int(counted["Total_row_count"]),
-            int(counted["Records_inserted"]),
-            int(counted["Records_updated"]),
-        )
-        if values["Total_row_count"] == 0 and target_path is not None:
-            # Nothing to apply: silver stays the version it was, unrewritten.
-            register_view(spark, database, table, target_path)
-        else:
-            merged = upsert(target, data, keys)
-            write_version(spark, lake, database, table, merged, run_time=ctx.run_time)
-    else:
+    if not is_incremental(row["merge_strategy"]):
         observation = Observation(f"silver_{table}")
         replaced = batch.select(*columns).observe(observation, F.count(F.lit(1)).alias("rows"))
-        path = write_version(spark, lake, database, table, replaced, run_time=ctx.run_time)
-        values = _counts(int(observation.get["rows"]))
+        path = write_version(spark, lake, database, table, replaced, run_time=run_time)
         spark.read.parquet(path).write.mode("overwrite").parquet(snapshot)
-    record = _record(row, "silver", ctx, **values)
-    append_records(ctx, [record])
-    return record
+        return _counts(int(observation.get["rows"]))
+    keys = parse_key_list(row["merge_key"])
+    target_path = current_version_path(spark, lake, database, table)
+    if target_path is not None:
+        target = spark.read.parquet(target_path)
+    else:
+        target = empty_like(spark, batch.select(*columns).schema)
+    drift = schema_drift(target, batch.select(*columns))
+    if drift:
+        raise SchemaDriftError(f"batch differs from silver: {drift}")
+    if conflicts == "quarantine":
+        batch = _set_ambiguous_aside(ctx, row, batch, keys, run_time)
+    if "run_stamp" in batch.columns and len(batch.select("run_stamp").distinct().take(2)) > 1:
+        # Several pending runs: applying them oldest first equals keeping,
+        # per key, the row of the latest run (conflicts checked per run).
+        batch = replay_history(batch, "run_stamp", keys)
+    # The applied rows are written once, as the batch's silver snapshot, and
+    # read back for the conflict check, the counts and the merge.
+    batch.select(*columns).write.mode("overwrite").parquet(snapshot)
+    data = spark.read.parquet(snapshot)
+    counted = merge_summary(target, data, keys).collect()[0]
+    if counted["conflicting_keys"]:
+        raise KeyConflictError(
+            f"{counted['conflicting_keys']} keys occur in several batch rows "
+            "and match silver rows"
+        )
+    values = _counts(*(int(counted[k]) for k in ("Total_row_count", "Records_inserted", "Records_updated")))
+    if values["Total_row_count"] == 0 and target_path is not None:
+        # Nothing to apply: silver stays the version it was, unrewritten.
+        register_view(spark, database, table, target_path)
+    else:
+        write_version(spark, lake, database, table, upsert(target, data, keys), run_time=run_time)
+    return values
 
 
 @_logged("gold")
@@ -478,7 +516,7 @@ def silver_to_gold(ctx: LoadContext, row: Mapping, silver: DataFrame | None = No
         )
     record = _record(row, "gold", ctx, **_counts(rows))
     append_records(ctx, [record])
-    set_mark(ctx, row["sno"], ctx.run_time, forward_only=False)
+    set_mark(ctx, row["sno"], ctx.run_time, forward_only=True)
     return record
 
 
@@ -494,106 +532,119 @@ STAGE_JOBS = {
 # Daily load
 
 
-def _succeeded(ctx: LoadContext, audit_layer: str) -> dict[str, dict]:
-    """Success rows of this run for one audit layer, by table name."""
+def _table(row: Mapping) -> tuple:
+    return row["domain"], row["classification"], row["table_name"]
+
+
+def run_records(ctx: LoadContext) -> DataFrame | None:
+    """Audit rows of this run, told by its minute, as folder names are."""
     audit = read_audit(ctx.spark, ctx.lake)
     if audit is None:
+        return None
+    return audit.where(F.date_format("timestamp", STAMP_FORMAT) == stamp_of(ctx.run_time))
+
+
+def _succeeded(ctx: LoadContext, audit_layer: str) -> dict[tuple, dict]:
+    """Success rows of this run for one audit layer, by table."""
+    records = run_records(ctx)
+    if records is None:
         return {}
-    rows = (
-        audit.where(
-            (F.col("Layer") == audit_layer)
-            & F.col("success")
-            & (F.col("timestamp") == ts_lit(ctx.run_time))
-        )
-        .collect()
-    )
-    return {r["table_name"]: r.asDict() for r in rows}
+    found = records.where((F.col("Layer") == audit_layer) & F.col("success")).collect()
+    return {_table(r): r.asDict() for r in found}
 
 
 def medallion_load(
     ctx: LoadContext,
     control: DataFrame | None = None,
     tables: list[str] | None = None,
-    on_failure: str = "stop",
-    resume: bool = False,
     parallel_tables: int = 1,
+    quarantine: bool = False,
     bronze_quarantine: bool = False,
 ) -> DataFrame:
     """Take every active control-listed table through the four stages.
 
-    Stages run in order.  Rows that fail control validation are logged as
-    failed and never extracted.  With ``on_failure="stop"`` the first failure
-    ends that stage (tables already loaded stay loaded) and the next stage
-    starts; ``"continue"`` goes on with the other tables.  With
-    ``parallel_tables`` above 1, that many tables of a stage load at once
-    (Spark runs their jobs side by side); their mark updates are written as
-    one control version when the stage ends.  With ``resume`` every stage
-    that already has a success row for this run is skipped, and a landing
-    mark whose control update was lost is restored from its audit row.
-    ``tables`` limits the load to the listed tables.  With
-    ``bronze_quarantine`` the bronze stage sets flagged landed rows aside
-    (see :func:`landing_to_bronze`).  Returns this run's audit rows.
+    A table goes on to a stage only if its stage before succeeded in this run;
+    other tables are not held up by its failure.  A table is not extracted, and
+    logged as failed, if validation reports any of its active control rows.
+
+    Stages with a success row for this run are skipped, so loading a run again
+    finishes it.  A landing batch is never extracted twice; a mark whose update
+    was lost is restored from the audit row and never moves backwards.
+
+    With ``parallel_tables`` above 1, that many tables of a stage load at once;
+    their marks are written as one control version when the stage ends.
+    ``tables`` limits the load to the listed tables.  With ``quarantine``
+    ambiguous keys are set aside in silver instead of stopping the table, with
+    ``bronze_quarantine`` flagged landed rows are (see
+    :func:`landing_to_bronze`).  Returns this run's audit rows.
     """
     if control is not None:
         init_control(ctx, control)
-    blocked = {
-        r["sno"]: r["reasons"]
-        for r in validation_reasons(current_control(ctx)).collect()
-        if set(r["reasons"]) & set(BLOCKING_REASONS)
+    control = current_control(ctx)
+    active = control.where("is_active = 1")
+    faulty = {_table(r) for r in active.join(validation_reasons(control).select("sno"), "sno", "left_semi").collect()}
+    options = {
+        "LandingToBronze": {"quarantine": bronze_quarantine},
+        "BronzeToSilver": {"conflicts": "quarantine" if quarantine else "fail"},
     }
+    ready = renewed = None
     for stage, audit_layer in STAGES:
-        done = _succeeded(ctx, audit_layer) if resume else {}
+        done = _succeeded(ctx, audit_layer)
         rows = sorted(
             (r.asDict() for r in active_loads(current_control(ctx), stage).collect()),
             key=lambda r: r["sno"],
         )
-        ctx.deferred_marks = []
+        ctx.deferred_marks, todo = [], []
         try:
-            todo = []
             for row in rows:
                 if tables is not None and row["table_name"] not in tables:
                     continue
-                if row["table_name"] in done:
-                    previous = done[row["table_name"]]
-                    restored = previous.get("watermark_to")
-                    if stage == "bronze" and restored is not None:
-                        if restored != row["last_ingested_time"]:
-                            set_mark(ctx, row["sno"], restored, forward_only=False)
-                    continue
-                todo.append(row)
-            options = {"quarantine": True} if stage == "LandingToBronze" and bronze_quarantine else {}
-            _run_stage(ctx, stage, audit_layer, todo, blocked, on_failure, parallel_tables, options)
+                name = _table(row)
+                if name in done and not (stage == "SilverToGold" and name in renewed):
+                    mark = done[name].get("watermark_to")
+                    if stage == "bronze" and mark is not None and mark != row["last_ingested_time"]:
+                        set_mark(ctx, row["sno"], mark, forward_only=True)
+                elif ready is None or name in ready:
+                    todo.append(row)
+            renewed = _run_stage(ctx, stage, audit_layer, todo, faulty, parallel_tables, options.get(stage, {}))
+            ready = renewed | set(done)
             set_marks(ctx, ctx.deferred_marks)
         finally:
             ctx.deferred_marks = None
-    audit = read_audit(ctx.spark, ctx.lake)
-    return audit.where(F.col("timestamp") == ts_lit(ctx.run_time))
+    return run_records(ctx)
 
 
-def _run_stage(ctx, stage, audit_layer, rows, blocked, on_failure, parallel_tables, options) -> None:
-    stop = threading.Event()
+def _run_stage(ctx, stage, audit_layer, rows, faulty, parallel_tables, options) -> set[tuple]:
+    """Load the rows' tables; returns those that succeeded."""
 
-    def load(row: dict) -> bool:
-        if stop.is_set():
-            return True
-        if row["sno"] in blocked:
+    def load(row: dict) -> tuple | None:
+        if _table(row) in faulty:
             append_records(ctx, [_record(row, audit_layer, ctx, success=False)])
-            ok = False
-        else:
-            try:
-                STAGE_JOBS[stage](ctx, row, **options)
-                ok = True
-            except LoadError:
-                ok = False
-        if not ok and on_failure == "stop":
-            stop.set()
-        return ok
-
-    if parallel_tables <= 1:
-        for row in rows:
-            load(row)
-            if stop.is_set():
-                break
-        return
-    with concurrent.futures.ThreadPoolExecutor(max_workers=parallel_tables) as pool:
-        list(pool.map(load, rows))
+            return None
+        try:
+            STAGE_JOBS[stage](ctx, row, **options)
+        except LoadError:
+            return None
+        return _table(row)
+
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        return set(pool.map(load, rows)) - {None}
+
+
+def load_report(ctx: LoadContext) -> DataFrame:
+    """What this run did for each active control row, and the row's mark now.
+
+    Stages that were never tried have NULL ``success`` and counts.
+    """
+    stages = F.create_map(*(F.lit(x) for pair in STAGES for x in pair))
+    rows = current_control(ctx).where((F.col("is_active") == 1) & stages[F.col("Layer")].isNotNull())
+    counts = ["Total_row_count", "Records_inserted", "Records_updated", "Records_deleted"]
+    # A stage that was tried again counts by its success.
+    tries = run_records(ctx).groupBy("domain", "classification", "table_name", "Layer").agg(
+        F.max(F.struct("success", *counts)).alias("best")
+    )
+    return rows.select(
+        "sno", "domain", "classification", "table_name", stages[F.col("Layer")].alias("Layer"), "last_ingested_time"
+    ).join(tries, ["domain", "classification", "table_name", "Layer"], "left").select(
+        "sno", "table_name", "Layer", "best.success", *(f"best.{c}" for c in counts), "last_ingested_time"
+    )

@@ -73,15 +73,21 @@ def customer_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(gold)
 
 
+# Tables that the source system holds.
+SOURCE_TABLES = ("order_header", "order_line", "customer_master")
+
+
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One daily run over every active control row; returns its audit rows.
+    """One daily run over every active control row, and what it did for each.
 
-    Tables missing from the source folder, and rows that fail control
-    validation, are logged as failed loads and the run goes on.  Up to four
-    tables of a stage load at once.
+    Tables that the source lacks, and tables with control rows that fail
+    validation, are logged as failed and the others go on.  Up to four tables
+    of a stage load at once.
     """
     ctx = new_context(spark, tables_dir)
-    return jobs.medallion_load(ctx, on_failure="continue", parallel_tables=4)
+    ctx.source = ParquetSource(tables_dir, SOURCE_TABLES)
+    jobs.medallion_load(ctx, parallel_tables=4)
+    return jobs.load_report(ctx)
 
 
 SOURCE_TO_LANDING_SQL = """

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.lake import Lake, glob_paths, path_exists, stamp_from_path
+from stratum.lake import Lake, glob_paths, stamp_from_path
 
 
 def landed_runs(spark: SparkSession, lake: Lake, domain: str, classification: str, table: str) -> list[str]:
@@ -32,17 +32,21 @@ def landing_scan(
 
     Only the chosen runs' folders are listed and read -- never the folder of
     a whole domain, where other tables land too.  Each row's ``run_stamp``
-    comes from the folder it was read from and is the first column.
+    comes from the folder it was read from and is the first column.  A column
+    that only some runs have is NULL in the others; a chosen run that is
+    missing, or not completely written, is an error.
     """
     if runs is None:
         runs = landed_runs(spark, lake, domain, classification, table)
     paths = [
         f"{lake.root}/landing/{domain}/{classification}/{stamp}/{table}.parquet" for stamp in runs
     ]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        raise FileNotFoundError(f"no landed batch of {table} for the chosen runs")
-    df = spark.read.parquet(*paths)
+    done = glob_paths(spark, f"{lake.landing_glob(domain, classification, table)}/_SUCCESS")
+    there = {"/".join(path.split("/")[-6:-2]) for path in done}
+    missing = [stamp for stamp in runs if stamp not in there]
+    if missing or not paths:
+        raise FileNotFoundError(f"no landed batch of {table} for runs {missing or 'chosen'}")
+    df = spark.read.option("mergeSchema", "true").parquet(*paths)
     columns = [c for c in df.columns if c != "run_stamp"]
     return df.select(
         stamp_from_path("_metadata.file_path", table).alias("run_stamp"),

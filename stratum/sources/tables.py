@@ -32,11 +32,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A source system whose tables are Parquet datasets in one folder."""
+    """A source system whose tables are Parquet datasets in one folder.
+
+    With ``tables`` only the named ones belong to it.
+    """
 
     tables_dir: str
+    tables: tuple[str, ...] | None = None
 
     def read(self, spark: SparkSession, table_name: str) -> DataFrame:
+        if self.tables is not None and table_name not in self.tables:
+            raise LookupError(f"the source has no table {table_name}")
         return read_table(spark, self.tables_dir, table_name)
 
 

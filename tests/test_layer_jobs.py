@@ -107,11 +107,11 @@ def test_rerun_skips_finished_stages_and_ends_like_one_run(spark, small_dir):
     )
     broken = Lake(fresh_dir(spark, "lake"))
     ctx = jobs.LoadContext(spark, broken, "2024-02-01 06:05:00", Down())
-    first = jobs.medallion_load(ctx, control, on_failure="continue")
+    first = jobs.medallion_load(ctx, control)
     assert not any(r["success"] for r in first.collect())
     ctx.source = ParquetSource(folders["v1"])
-    jobs.medallion_load(ctx, resume=True)
-    again = jobs.medallion_load(ctx, resume=True)
+    jobs.medallion_load(ctx)
+    again = jobs.medallion_load(ctx)
     successes = again.where("success").groupBy("Layer").count().collect()
     assert {r["Layer"]: r["count"] for r in successes} == {
         "landing": 1, "bronze": 1, "silver": 1, "gold": 1
@@ -205,3 +205,87 @@ def test_command_line_runs_a_daily_load(spark, small_dir, capsys):
     assert printed.count("customer_master") == 4
     audit = jobs.read_audit(spark, Lake(lake_root))
     assert audit.where("success").count() == 4
+
+
+def _state(spark, rows):
+    """A made-up source state: table names to (k, v, updated_at day) rows."""
+    folder = fresh_dir(spark, "source")
+    for name, values in rows.items():
+        df = spark.createDataFrame(values, "k int, v string, day int")
+        df.select("k", "v", F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_interval(0,0,0,day)").alias(
+            "updated_at")).write.parquet(f"{folder}/{name}.parquet")
+    return ParquetSource(folder)
+
+
+def _small_control(spark, names):
+    stages = ("bronze", "LandingToBronze", "BronzeToSilver", "SilverToGold")
+    rows = [(10 * n + i, name, "erp", "d", "c", "INC", "k", "updated_at", None, None, None, "daily", "erp",
+             None, 1, stage) for n, name in enumerate(names) for i, stage in enumerate(stages)]
+    return spark.createDataFrame(rows, CONTROL_SCHEMA)
+
+
+def _rows(spark, lake, layer, table):
+    name = lake.layer_name(layer, "d", "c", table)
+    return sorted(tuple(r) for r in spark.table(name).select("k", "v").collect())
+
+
+def test_later_runs_apply_what_a_failed_silver_stage_left(spark, monkeypatch):
+    lake = Lake(fresh_dir(spark, "lake"))
+    days = [
+        _state(spark, {"a": [(1, "old", 1)], "b": [(1, "old", 1)]}),
+        _state(spark, {"a": [(1, "x", 2), (1, "y", 2)], "b": [(1, "new", 2), (2, "two", 2)]}),
+        _state(spark, {"a": [(1, "z", 3)], "b": [(1, "new", 2), (2, "two", 2), (3, "three", 3)]}),
+    ]
+    run = lambda day, **more: jobs.medallion_load(
+        jobs.LoadContext(spark, lake, f"2024-02-0{day} 06:05:00", days[day - 1]), _small_control(spark, "ab"), **more)
+    run(1)
+    apply = jobs._apply_batch
+
+    def outage(*args):
+        raise ConnectionError("made-up outage of the silver stage")
+
+    monkeypatch.setattr(jobs, "_apply_batch", outage)
+    run(2)
+    monkeypatch.setattr(jobs, "_apply_batch", apply)
+    run(3)
+    end = [(1, "new"), (2, "two"), (3, "three")]
+    assert _rows(spark, lake, "silver", "b") == end == _rows(spark, lake, "gold", "b")
+    # Table a holds an ambiguous key on day 2, so its day 3 waits.
+    assert _rows(spark, lake, "silver", "a") == [(1, "old")]
+    run(2)
+    assert _rows(spark, lake, "silver", "b") == end
+    # Set aside, the ambiguous key no longer stops the table.
+    run(3, quarantine=True)
+    assert _rows(spark, lake, "silver", "a") == [(1, "z")] == _rows(spark, lake, "gold", "a")
+    marks = {r["sno"]: r["last_ingested_time"] for r in jobs.current_control(
+        jobs.LoadContext(spark, lake, "2024-02-03 06:05:00")).collect()}
+    assert marks[0] == marks[10] == dt.datetime(2024, 1, 4) and marks[13] == dt.datetime(2024, 2, 3, 6, 5)
+
+
+def test_loading_a_run_again_keeps_its_landed_rows(spark, monkeypatch):
+    lake = Lake(fresh_dir(spark, "lake"))
+    source = _state(spark, {"a": [(1, "one", 1), (2, "two", 2)]})
+    ctx = jobs.LoadContext(spark, lake, "2024-02-01 06:05:00", source)
+    write = jobs.append_records
+
+    def lost(ctx, records):
+        if records[0]["Layer"] == "bronze" and records[0]["success"]:
+            raise OSError("made-up loss of the audit row")
+        write(ctx, records)
+
+    monkeypatch.setattr(jobs, "append_records", lost)
+    jobs.medallion_load(ctx, _small_control(spark, "a"))
+    monkeypatch.setattr(jobs, "append_records", write)
+    jobs.medallion_load(ctx)
+    assert _rows(spark, lake, "gold", "a") == [(1, "one"), (2, "two")]
+    assert landing_scan(spark, lake, "d", "c", "a").count() == 2
+
+
+def test_landed_columns_added_later_are_kept(spark):
+    lake = Lake(fresh_dir(spark, "lake"))
+    for day, row in ((1, "1 AS k"), (2, "2 AS k, 'x' AS extra")):
+        landing_write(spark.sql(f"SELECT {row}"), lake, "d", "c", "t", dt.datetime(2024, 1, day))
+    got = landing_scan(spark, lake, "d", "c", "t").select("k", "extra").collect()
+    assert sorted(map(tuple, got)) == [(1, None), (2, "x")]
+    with pytest.raises(FileNotFoundError):
+        landing_scan(spark, lake, "d", "c", "t", ["2024/01/01/0000", "2024/01/03/0000"])
