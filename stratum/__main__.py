@@ -7,8 +7,8 @@ folders)::
         --lake hdfs:///lake --control hdfs:///exports/meta_data.parquet \\
         --source-dir hdfs:///exports --run-time "2024-07-01 06:05:00" --parallel 8
 
-``--resume`` reruns a stopped or failed run: stages that already succeeded
-for that run time are skipped.  The run's audit rows are printed at the end.
+Loading the same run time again finishes a failed run: stages that already
+succeeded are skipped.  The run's audit rows are printed at the end.
 A JDBC source or serving database is configured from Python instead (see the
 README), as its options carry credentials.
 """

@@ -95,6 +95,9 @@ class Lake:
     def versions_path(self, database: str, table: str) -> str:
         return f"{self.root}/tables/{database}/{table}"
 
+    def applied_runs_path(self, database: str, table: str) -> str:
+        return f"{self.root}/state/applied_runs/{database}/{table}"
+
     # -- catalog names ----------------------------------------------------
     @staticmethod
     def layer_database(layer: str, domain: str, classification: str) -> str:
@@ -144,6 +147,13 @@ def register_view(spark: SparkSession, database: str, table: str, path: str) ->
     )
 
 
+def next_version(spark: SparkSession, lake: Lake, database: str, table: str) -> str:
+    """The number that the table's next version gets."""
+    versions = version_dirs(spark, lake, database, table)
+    number = int(versions[-1].split("-", 1)[0]) + 1 if versions else 1
+    return f"{number:0{_VERSION_WIDTH}d}"
+
+
 def write_version(
     spark: SparkSession,
     lake: Lake,
@@ -161,9 +171,7 @@ def write_version(
     with the run that wrote it; ``tag`` sets another tag (such as a stream's
     batch id).
     """
-    versions = version_dirs(spark, lake, database, table)
-    number = int(versions[-1].split("-", 1)[0]) + 1 if versions else 1
-    name = f"{number:0{_VERSION_WIDTH}d}"
+    name = next_version(spark, lake, database, table)
     if run_time is not None:
         tag = run_tag(run_time)
     if tag is not None:

@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import none_null, parse_key_list
+from stratum.functions.expressions import any_null, none_null, parse_key_list
 from stratum.operators.quality import expand_counts
 
 
@@ -142,15 +142,21 @@ def upsert(
     _check_columns(target, source, keys)
     columns = target.columns
     source = source.select(*columns)
-    matched = _match_batch(target, source, keys)
+    keyed, unkeyed = source.where(none_null(keys)), source.where(any_null(keys))
+    matched = _match_batch(target, keyed, keys)
     applied = expand_counts(
         matched.select(*columns, F.coalesce(F.col("_copies"), F.lit(1)).alias("_copies")),
         "_copies",
     )
-    untouched = target.join(
-        source.select(*keys).where(none_null(keys)), keys, "left_anti"
+    # Rows with a NULL key never match; kept out of the joins they can't pile
+    # up in one partition.
+    untouched = target.where(none_null(keys)).join(keyed.select(*keys), keys, "left_anti")
+    return (
+        untouched.select(*columns)
+        .unionByName(target.where(any_null(keys)))
+        .unionByName(applied)
+        .unionByName(unkeyed)
     )
-    return untouched.select(*columns).unionByName(applied)
 
 
 def merge_counts(

@@ -2,9 +2,7 @@
 
 All checks are aggregations that combine map-side.  Where a check must emit
 one output row per input copy (quarantining repeated rows), copies are
-counted first and re-expanded with :func:`expand_counts`, which splits large
-counts into chunks spread over the cluster, so a row copied millions of times
-never lands whole in one task.
+counted first and re-expanded with :func:`expand_counts`.
 """
 
 from __future__ import annotations
@@ -24,35 +22,18 @@ EXPAND_CHUNK = 100_000
 def expand_counts(df: DataFrame, count_column: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``count_column`` times and drop the count.
 
-    Counts above ``chunk`` are first split into chunk rows that are spread
-    round-robin across partitions, then each chunk is expanded; the work for
-    a huge group is therefore shared by many tasks.
+    The copies are generated chunk by chunk, so no array grows with a count.
     """
     columns = [c for c in df.columns if c != count_column]
     n = F.col(count_column).cast("long")
-    single = df.where(n <= F.lit(chunk)).select(*columns, n.alias("_size"))
-    multi = (
-        df.where(n > F.lit(chunk))
-        .select(
-            *columns,
-            F.explode(
-                F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long"))
-            ).alias("_chunk"),
-            n.alias("_n"),
-        )
-        .select(
-            *columns,
-            F.least(
-                F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk)
-            ).alias("_size"),
-        )
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    first = F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(chunk).cast("long"))).alias("_first")
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_first") + 1).cast("int")
+    return (
+        df.where(n > 0)
+        .select(*columns, n.alias("_n"), first)
+        .select(*columns, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy"))
+        .drop("_copy")
     )
-    spread = single.unionByName(multi)
-    return spread.select(
-        *columns,
-        F.explode(F.array_repeat(F.lit(True), F.col("_size").cast("int"))).alias("_copy"),
-    ).drop("_copy")
 
 
 def reason_array(checks: Mapping[str, Column]) -> Column:

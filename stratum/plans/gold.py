@@ -75,15 +75,42 @@ def material_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-# Gold jobs that take a single silver table, by the name a control row uses.
-GOLD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order line with its order and customer; lines without one stay.
+
+    Order and customer keys are unique, so the number of lines is kept.
+    """
+    order = orders.select("order_id", "order_no", "customer_id", "status", "currency", "order_ts")
+    customer = customers.select("customer_id", "customer_code", "country", "segment")
+    return (
+        lines.join(order, "order_id", "left")
+        .join(customer, "customer_id", "left")
+        .select(
+            "order_id", "line_no", "material_code", "plant", "quantity", "unit_price",
+            (F.col("quantity") * F.col("unit_price")).cast("decimal(31,7)").alias("gross_value"),
+            "order_no", "customer_id", "status", "currency", "order_ts",
+            "customer_code", "country", "segment",
+        )
+    )
+
+
+# Gold jobs by the name a control row uses.
+GOLD_JOBS: dict[str, Callable[..., DataFrame]] = {
     IDENTITY_JOB: identity,
     "gold_order_totals": order_totals,
     "gold_material_volume": material_volume,
+    "gold_customer_order_summary": customer_order_summary,
+    "gold_sales_lines": sales_lines,
 }
 
+# Silver tables that a job reads, in order, if not just the control row's own.
+GOLD_INPUTS: dict[str, tuple[str, ...]] = {
+    "gold_customer_order_summary": ("customer_master", "order_header"),
+    "gold_sales_lines": ("order_line", "order_header", "customer_master"),
+}
 
-def resolve_gold_job(name: str | None) -> Callable[[DataFrame], DataFrame]:
+
+def resolve_gold_job(name: str | None) -> Callable[..., DataFrame]:
     """The gold job a control row names; NULL selects the identity copy."""
     if name is None:
         return identity
@@ -159,3 +186,18 @@ SELECT material_code, plant, count(*)::BIGINT AS line_rows,
        count(unit_price)::BIGINT AS priced_rows
 FROM order_line GROUP BY ALL
 """
+
+
+def gold_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order and customer, the wide table for reports."""
+    return sales_lines(*(read_table(spark, tables_dir, name) for name in GOLD_INPUTS["gold_sales_lines"]))
+
+
+GOLD_SALES_LINES_SQL = """
+SELECT l.order_id, l.line_no, l.material_code, l.plant, l.quantity, l.unit_price,
+       (l.quantity * l.unit_price)::DECIMAL(31,7) AS gross_value,
+       o.order_no, o.customer_id, o.status, o.currency, o.order_ts,
+       c.customer_code, c.country, c.segment
+FROM order_line l LEFT JOIN order_header o USING (order_id)
+LEFT JOIN customer_master c ON c.customer_id = o.customer_id
+"""

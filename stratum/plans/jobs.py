@@ -65,7 +65,7 @@ from stratum.operators.merge import (
     upsert,
 )
 from stratum.operators.watermark import is_incremental, watermark_filter
-from stratum.plans.gold import resolve_gold_job
+from stratum.plans.gold import GOLD_INPUTS, resolve_gold_job
 from stratum.plans.source_checks import schema_drift
 from stratum.sinks.writers import (
     audit_append,
@@ -482,6 +482,18 @@ def _apply_batch(ctx: LoadContext, row: Mapping, batch: DataFrame, run_time, con
     return values
 
 
+def _silver_of(ctx: LoadContext, table: str) -> DataFrame:
+    """The current silver of a table, in the place its control row names."""
+    rows = active_loads(current_control(ctx), "BronzeToSilver").where(F.col("table_name") == table).collect()
+    if len(rows) != 1:
+        raise LookupError(f"expected one active silver control row for {table}, found {len(rows)}")
+    database = ctx.lake.layer_database("silver", rows[0]["domain"], rows[0]["classification"])
+    silver = read_current(ctx.spark, ctx.lake, database, table)
+    if silver is None:
+        raise FileNotFoundError(f"no silver version of {table} in the lake")
+    return silver
+
+
 @_logged("gold")
 def silver_to_gold(ctx: LoadContext, row: Mapping, silver: DataFrame | None = None) -> dict:
     """Build gold with the control row's gold job, snapshot and publish it.
@@ -499,8 +511,11 @@ def silver_to_gold(ctx: LoadContext, row: Mapping, silver: DataFrame | None = No
         silver = read_current(spark, lake, silver_db, table)
         if silver is None:
             raise FileNotFoundError(f"no silver version of {table} in the lake")
+    inputs = [silver]
+    if row["notebook_name"] in GOLD_INPUTS:
+        inputs = [_silver_of(ctx, name) for name in GOLD_INPUTS[row["notebook_name"]]]
     observation = Observation(f"gold_{table}")
-    gold = job(silver).observe(observation, F.count(F.lit(1)).alias("rows"))
+    gold = job(*inputs).observe(observation, F.count(F.lit(1)).alias("rows"))
     database = lake.layer_database("gold", domain, classification)
     path = write_version(spark, lake, database, table, gold, run_time=ctx.run_time)
     rows = int(observation.get["rows"])

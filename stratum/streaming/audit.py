@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratum.functions.expressions import canonical_table
 from stratum.lake import Lake, path_exists, version_dirs, write_version
 from stratum.operators.audit import AUDIT_SCHEMA
+from stratum.streaming.landed import batch_tag
 
 
 def audit_stream(
@@ -47,7 +48,7 @@ def track_failures(
     spark = stream.sparkSession
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:012d}"
+        tag = batch_tag(spark, checkpoint_path, batch_id)
         base = lake.versions_path(database, table)
         for name in version_dirs(spark, lake, database, table):
             if name.endswith(tag) and path_exists(spark, f"{base}/{name}/_SUCCESS"):

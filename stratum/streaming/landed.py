@@ -12,14 +12,18 @@ Event-time watermarks need a session-zone ``timestamp``; the landed
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stratum.functions.expressions import STAMP_FORMAT
 from stratum.lake import (
     Lake,
+    current_version_path,
+    list_dirs,
+    next_version,
     version_dirs,
     path_exists,
     read_current,
@@ -29,6 +33,7 @@ from stratum.lake import (
 from stratum.operators.history import replay_history
 from stratum.operators.lineage import lineage_columns
 from stratum.operators.merge import upsert
+from stratum.sources.lake import landing_scan
 
 RUN = "run_stamp"
 
@@ -87,77 +92,109 @@ def ingest_to_bronze(
     return _run_until_caught_up(writer)
 
 
+def _on_batches(stream: DataFrame, apply, checkpoint_path: str) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
+    return _run_until_caught_up(writer)
+
+
+def _runs_in(batch: DataFrame) -> list[str]:
+    """The few landed runs that a micro-batch has files of."""
+    return sorted(r[0] for r in batch.select(RUN).distinct().collect())
+
+
 def dedup_landed(
     stream: DataFrame,
+    lake: Lake,
+    domain: str,
+    classification: str,
+    table: str,
     output_path: str,
     checkpoint_path: str,
-    lateness: str = "1 day",
 ) -> StreamingQuery:
     """Drop exact repeated landed rows before they reach bronze.
 
-    Copies of a row land in the same run, so the run time (from
-    ``run_stamp``) is the event time and part of the row.  The watermark on
-    it lets Spark forget the rows of runs older than ``lateness`` behind the
-    newest run, which bounds the deduplication state.
+    Copies of a row land in the same run, so a run is the unit of work: when
+    any of its files arrives, the whole run is read from its landing folder,
+    deduplicated and written as the partition ``landed_run`` of the output.
+    Doing so again replaces the partition by the same rows.  No state is kept
+    between runs, and a run may arrive however late.
     """
-    columns = stream.columns
-    with_time = stream.withColumn(
-        "_run_time", F.to_timestamp(F.col(RUN), STAMP_FORMAT)
-    ).withWatermark("_run_time", lateness)
-    distinct_rows = with_time.dropDuplicates([*columns, "_run_time"]).drop("_run_time")
-    writer = (
-        distinct_rows.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
-    return _run_until_caught_up(writer)
+    spark = stream.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        runs = _runs_in(batch)
+        if not runs:
+            return
+        whole = landing_scan(spark, lake, domain, classification, table, runs).dropDuplicates()
+        name = F.concat(F.lit("r"), F.replace(RUN, F.lit("/"), F.lit("")))
+        whole.withColumn("landed_run", name).write.partitionBy("landed_run").option(
+            "partitionOverwriteMode", "dynamic"
+        ).mode("overwrite").parquet(output_path)
+
+    return _on_batches(stream, apply, checkpoint_path)
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def _applied_runs(spark: SparkSession, lake: Lake, database: str, table: str) -> set[str]:
+    """Landed runs that the table's versions hold.
+
+    The runs of a version are noted before it is written, so a note counts
+    only up to the current version, and not for one that was left unfinished.
+    """
+    current = current_version_path(spark, lake, database, table)
+    notes = lake.applied_runs_path(database, table)
+    if current is None:
+        return set()
+    newest = current.rsplit("/", 1)[1]
+    existing = version_dirs(spark, lake, database, table)
+    base = lake.versions_path(database, table)
+    valid = [
+        f"{notes}/{name}"
+        for name in list_dirs(spark, notes)
+        if name <= newest and (name not in existing or path_exists(spark, f"{base}/{name}/_SUCCESS"))
+    ]
+    return {r[0] for r in spark.read.parquet(*valid).collect()} if valid else set()
 
 
 def upsert_to_silver(
     stream: DataFrame,
     lake: Lake,
-    database: str,
+    domain: str,
+    classification: str,
     table: str,
     key: str,
     checkpoint_path: str,
 ) -> StreamingQuery:
-    """Keep a silver table current by merging each micro-batch into it.
-
-    A micro-batch may hold several runs; they are applied oldest first (per
-    key the latest run wins, exact repeats count once, NULL keys always
-    append) and an ambiguous run stops the stream.  Each batch writes one
-    silver version tagged with its batch id, and a batch whose version
-    exists already is skipped, so replays after a restart apply nothing
-    twice.
+    """Keep a silver table current by merging each newly landed run into it.
+
+    A run is applied whole, read from its landing folder when any of its files
+    arrives.  Several runs in one micro-batch are applied oldest first (per key
+    the latest run wins, exact repeats count once, NULL keys always append) and
+    an ambiguous run stops the stream.  The runs that each silver version holds
+    are noted, so nothing is applied twice, not even with a new checkpoint.
     """
     spark = stream.sparkSession
+    database = lake.layer_database("silver", domain, classification)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
-        base = lake.versions_path(database, table)
-        for name in version_dirs(spark, lake, database, table):
-            if name.endswith(tag) and path_exists(spark, f"{base}/{name}/_SUCCESS"):
-                return
-        # The batch is read by the emptiness test, the conflict check and the
-        # merge; keeping it for the length of this call reads the files once.
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            applied = replay_history(batch, RUN, key)
-            current = read_current(spark, lake, database, table)
-            merged = applied if current is None else upsert(current, applied, key)
-            write_version(spark, lake, database, table, merged, tag=tag)
-        finally:
-            batch.unpersist()
+        arrived = _runs_in(batch)
+        runs = sorted(set(arrived) - _applied_runs(spark, lake, database, table)) if arrived else []
+        if not runs:
+            return
+        whole = landing_scan(spark, lake, domain, classification, table, runs)
+        applied = replay_history(whole, RUN, key)
+        current = read_current(spark, lake, database, table)
+        merged = applied if current is None else upsert(current, applied, key)
+        note = f"{lake.applied_runs_path(database, table)}/{next_version(spark, lake, database, table)}"
+        spark.createDataFrame([(r,) for r in runs], f"{RUN} string").write.mode("overwrite").parquet(note)
+        write_version(spark, lake, database, table, merged)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
-    return _run_until_caught_up(writer)
+    return _on_batches(stream, apply, checkpoint_path)
+
+
+def batch_tag(spark: SparkSession, checkpoint_path: str, batch_id: int) -> str:
+    """Names a micro-batch of one checkpoint; a new checkpoint counts anew."""
+    stream_id = json.loads(spark.read.text(f"{checkpoint_path}/metadata").first()[0])["id"]
+    return f"b{batch_id:012d}-{stream_id}"
 
 
 def daily_change_counts(
@@ -189,14 +226,19 @@ def daily_change_counts(
     )
 
     def apply(updates: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
+        tag = batch_tag(spark, checkpoint_path, batch_id)
         base = lake.versions_path(database, table)
         for name in version_dirs(spark, lake, database, table):
             if name.endswith(tag) and path_exists(spark, f"{base}/{name}/_SUCCESS"):
                 return
-        current = read_current(spark, lake, database, table)
-        merged = updates if current is None else upsert(current, updates, "change_date")
-        write_version(spark, lake, database, table, merged, tag=tag)
+        # The merge reads the updates several times; their state is computed once.
+        updates.persist()
+        try:
+            current = read_current(spark, lake, database, table)
+            merged = updates if current is None else upsert(current, updates, "change_date")
+            write_version(spark, lake, database, table, merged, tag=tag)
+        finally:
+            updates.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update")

@@ -54,14 +54,14 @@ def test_dedup_and_upsert_streams_match_batch_results(spark, small_dir):
     schema = _land(spark, small_dir, lake, RUNS)
     history = landing_scan(spark, lake, "s", "g", "orders")
     out, checkpoint = fresh_dir(spark, "out"), fresh_dir(spark, "checkpoint")
-    streams.dedup_landed(_stream(spark, lake, schema), out, checkpoint)
-    deduped = spark.read.parquet(out)
+    streams.dedup_landed(_stream(spark, lake, schema), lake, "s", "g", "orders", out, checkpoint)
+    deduped = spark.read.parquet(out).drop("landed_run")
     distinct = history.dropDuplicates()
     assert deduped.exceptAll(distinct).count() == 0 and distinct.exceptAll(deduped).count() == 0
 
     checkpoint = fresh_dir(spark, "checkpoint")
     for _ in range(2):
-        streams.upsert_to_silver(_stream(spark, lake, schema), lake, "silver_s_g", "orders",
+        streams.upsert_to_silver(_stream(spark, lake, schema), lake, "s", "g", "orders",
                                  "order_id", checkpoint)
     silver = spark.table("silver_s_g.orders")
     expected = replay_history(history, "run_stamp", "order_id")
@@ -89,3 +89,25 @@ def test_daily_change_counts_equal_batch_counts_when_nothing_is_late(spark, smal
         F.count(F.lit(1)).alias("changes")
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_late_and_split_runs_and_new_checkpoints_give_the_batch_result(spark):
+    lake = Lake(fresh_dir(spark, "lake"))
+    out, checkpoint = fresh_dir(spark, "out"), fresh_dir(spark, "checkpoint")
+    late = dt.datetime(2023, 1, 1, 6, 5)
+    waves = [(RUNS[1], [(1, "b"), (None, "n")]), (late, [(1, "a"), (2, "a"), (2, "a")])]
+    for when, rows in waves:
+        # One file per row, so a run arrives in several micro-batches.
+        batch = spark.createDataFrame(rows, "order_id int, v string").repartition(len(rows))
+        landing_write(batch, lake, "s", "late", "orders", when)
+        for _ in range(2):
+            stream = lambda: streams.landing_stream(
+                spark, lake, "s", "late", "orders", batch.schema, max_files_per_trigger=1)
+            streams.dedup_landed(stream(), lake, "s", "late", "orders", out, checkpoint)
+            streams.upsert_to_silver(
+                stream(), lake, "s", "late", "orders", "order_id", fresh_dir(spark, "checkpoint"))
+    deduped = spark.read.parquet(out).select("order_id", "v").collect()
+    assert sorted(map(str, map(tuple, deduped))) == sorted(map(str, [(1, "b"), (None, "n"), (1, "a"), (2, "a")]))
+    silver = spark.table("silver_s_late.orders").select("order_id", "v").collect()
+    # The run that landed last was applied last.
+    assert sorted(map(str, map(tuple, silver))) == sorted(map(str, [(None, "n"), (1, "a"), (2, "a")]))
