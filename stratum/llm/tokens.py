@@ -55,8 +55,9 @@ class TextEncoder:
 
         def encode(text: str) -> list[int]:
             head = text.rstrip(MARKS)
-            if head != text and head[-1:].isalpha():
-                # Marks after a letter are a word of their own to the tokenizer.
+            if head != text and head[-1:].isalpha() and "<|" not in text:
+                # Marks after a letter are a word of their own to the tokenizer,
+                # unless they end the name of a special token.
                 return self.words[head] + self.words[text[len(head) :]]
             if text.isalpha() and text.islower() and max(text) < "\u0250":
                 # Lower-case Latin words need none of the tokenizer's own preparation.
