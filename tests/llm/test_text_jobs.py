@@ -76,7 +76,8 @@ def test_key_index_is_minimal_and_refuses_other_keys():
 
 def test_packing_places_every_piece_once(odd, empty, encode):
     rows = packing.packed_documents(odd, capacity=64).collect()
-    whole = sorted(crc([*encode(t), 0][i : i + 64]) for _, t, _ in ODD for i in range(0, len(encode(t)) + 1, 64))
+    ids = [[*encode(text), 0] for _, text, _ in ODD]
+    whole = sorted(crc(one[i : i + 64]) for one in ids for i in range(0, len(one), 64))
     assert sorted(r["ids_crc32"] for r in rows) == whole
     for _, group in itertools.groupby(sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])), lambda r: r["sequence_id"]):
         at = 0
