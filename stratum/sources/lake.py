@@ -34,15 +34,14 @@ def landing_scan(
     a whole domain, where other tables land too.  Each row's ``run_stamp``
     comes from the folder it was read from and is the first column.  A column
     that only some runs have is NULL in the others; a chosen run that is
-    missing, or not completely written, is an error.
+    missing is an error.
     """
     if runs is None:
         runs = landed_runs(spark, lake, domain, classification, table)
     paths = [
         f"{lake.root}/landing/{domain}/{classification}/{stamp}/{table}.parquet" for stamp in runs
     ]
-    done = glob_paths(spark, f"{lake.landing_glob(domain, classification, table)}/_SUCCESS")
-    there = {"/".join(path.split("/")[-6:-2]) for path in done}
+    there = set(landed_runs(spark, lake, domain, classification, table))
     missing = [stamp for stamp in runs if stamp not in there]
     if missing or not paths:
         raise FileNotFoundError(f"no landed batch of {table} for runs {missing or 'chosen'}")
