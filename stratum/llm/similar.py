@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import components
-from stratum.llm.text import distinct, mix, most_common, stored, text_bytes, word_hashes
+from stratum.llm.text import distinct, mix, most_common, repeats, small_batches, stored, text_bytes, word_hashes
 from stratum.sources.tables import read_table
 
 # Odd factors that tell an n-gram's places and its length apart.
@@ -69,19 +69,16 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
         waiting, size = [], 0
 
         def repeated() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            some = times > 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found[some].view(np.int64)), pa.array(times[some])], ["token", "n"]
-            )
+            found, times = repeats(waiting)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["token", "n"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for own in shingles(text_bytes(batch.column(0)), width):
                 waiting.append(own)
                 size += len(own)
                 if size >= CHUNK:
                     yield repeated()
-                    waiting, size = [], 0
+                    size = 0
         if waiting:
             yield repeated()
 
@@ -96,7 +93,7 @@ def prefix_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, rarest = [], []
             for own in shingles(text_bytes(batch.column("text")), width):
                 rank = np.zeros(len(own), np.int64)
@@ -141,7 +138,7 @@ def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             node = batch.column("node").to_numpy()
             slots = node % FILTER_BITS
             some = np.flatnonzero(wanted.value[slots >> 5] >> (slots & 31).astype(np.uint32) & 1)

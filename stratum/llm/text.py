@@ -8,7 +8,7 @@ word alone is worked out once per distinct word and remembered.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that only their texts are held as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def spaced_words(text: bytes) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case."""
     return text.translate(LOWER).split()
@@ -132,6 +139,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def repeats(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Values that stand twice or more in the parts, and how often; empties the list.
+
+    It sorts in place and keeps places of repeated values only, which takes a
+    third of the memory of numpy's own count.
+    """
+    values = np.concatenate(parts)
+    parts.clear()
+    values.sort()
+    same = values[1:] == values[:-1]
+    edges = np.flatnonzero(np.diff(same, prepend=False, append=False))
+    first, last = edges[::2], edges[1::2]
+    return values[first], last - first + 1
+
+
 def held_out(key: str, folds: int) -> Column:
     """True for the rows kept from training: crc32 of the key as text, mod ``folds``, is 1."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 1, F.lit(False))

@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from stratum.llm import decontaminate, id_files, language_model, licenses, neighbours, packing, quality, secrets, similar, toxicity
-from stratum.llm.text import find_words, word_hashes
+from stratum.llm.text import find_words, repeats, word_hashes
 from stratum.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, n long"
@@ -56,6 +56,14 @@ def test_words_hash_alike_wherever_they_stand():
     assert find_words(np.frombuffer(b"  ", np.uint8))[0].size == 0
 
 
+def test_repeated_values_are_counted():
+    parts = [np.array([5, 1, 5, 9], np.uint64), np.array([9, 9, 2], np.uint64)]
+    values, times = repeats(parts)
+    assert values.tolist() == [5, 9] and times.tolist() == [2, 3] and parts == []
+    assert [len(x) for x in repeats([np.array([3], np.uint64)])] == [0, 0]
+    assert [len(x) for x in repeats([np.empty(0, np.uint64)])] == [0, 0]
+
+
 def test_id_files_read_back_as_written(odd, empty, encode):
     got = id_files.read_id_files(id_files.write_id_files(odd, end_id=1)).collect()
     want, at = [], 0
