@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.text import stored, text_bytes
+from stratum.llm.text import small_batches, stored, text_bytes
 from stratum.llm.tokens import text_encoder, tokenizer_path
 from stratum.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def document_pieces(
         encoder = text_encoder(path)
         end = np.array([end_id])
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             texts = text_bytes(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):

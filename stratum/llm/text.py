@@ -87,7 +87,7 @@ BASE = 0xA0761D6478BD642F
 GROUP = 2**20  # bytes hashed together
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE^i and BASE^-i modulo 2^64 for i < size."""
     both = []
@@ -123,7 +123,7 @@ def hash_group(texts: list[bytes], table: bytes) -> list[np.ndarray]:
 
 def find_words(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word of some bytes that begin and end with a space."""
-    up, down = powers(1 << (len(joined) - 1).bit_length())
+    up, down = powers(max(2 * GROUP, 1 << (len(joined) - 1).bit_length()))
     word = (joined != 32) & ((joined < 9) | (joined > 13))
     edges = np.flatnonzero(word[1:] != word[:-1])
     sums = BYTE_KEYS[joined]
