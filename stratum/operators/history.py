@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import any_null, none_null
@@ -145,3 +145,68 @@ def latest_version_per_key(
         )
         .select(*columns)
     )
+
+
+def key_versions(
+    history: DataFrame, run_column: str, key_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Every version of each key, and the rows that cannot name one.
+
+    A run's row is a new version unless it equals the version before in every
+    column but the run.  A run that holds a key in two different rows gives it no
+    version; those rows come back as the second table, each once.  Rows without
+    a key take no part.  ``is_current`` marks the last version of a key.
+
+    Each run is reduced to one row per key first, combined map-side, so the
+    windows hold at most one row per run and key however often a key repeats.
+    """
+    others = [c for c in history.columns if c not in (run_column, key_column)]
+    keyed = history.where(F.col(key_column).isNotNull())
+    row = F.struct(*others)
+    per_run = keyed.groupBy(key_column, run_column).agg(F.min(row).alias("_row"), F.max(row).alias("_other"))
+    same = F.col("_row").eqNullSafe(F.col("_other"))
+
+    in_order = Window.partitionBy(key_column).orderBy(run_column)
+    versions = (
+        per_run.where(same)
+        .withColumn("_before", F.lag("_row").over(in_order))
+        .where(~F.col("_row").eqNullSafe(F.col("_before")))
+        .withColumn("next_run", F.lead(run_column).over(in_order))
+        .select(key_column, run_column, "next_run", F.col("next_run").isNull().alias("is_current"), "_row.*")
+    )
+    ambiguous = per_run.where(~same).select(key_column, run_column)
+    held = keyed.dropDuplicates().join(ambiguous, [key_column, run_column], "left_semi")
+    return versions, held.select(history.columns)
+
+
+def latest_run_rows(history: DataFrame, run_column: str, key_column: str) -> DataFrame:
+    """The distinct rows of each key's latest run, and all distinct rows without a key."""
+    distinct_rows = history.dropDuplicates()
+    latest = history.where(F.col(key_column).isNotNull()).groupBy(key_column).agg(F.max(run_column).alias(run_column))
+    kept = distinct_rows.join(latest, [key_column, run_column], "left_semi").select(history.columns)
+    return kept.union(distinct_rows.where(F.col(key_column).isNull()))
+
+
+def repaired_rows(
+    silver: DataFrame, source: DataFrame, run_column: str, key_column: str, stamp: str
+) -> DataFrame:
+    """Source rows as silver should hold them, with what had to be done for each.
+
+    A row that silver holds exactly once and without a difference keeps its run;
+    all others carry ``stamp``.  ``change`` is ``kept``, ``updated`` or
+    ``inserted`` (the key was not there).
+    """
+    columns = [c for c in silver.columns if c != run_column]
+    held = (
+        silver.where(F.col(key_column).isNotNull())
+        .groupBy(key_column)
+        .agg(F.count("*").alias("_n"), F.max(F.struct(*columns)).alias("_held"), F.max(run_column).alias("_run"))
+    )
+    equal = (F.col("_n") == 1) & F.struct(*columns).eqNullSafe(F.col("_held"))
+    change = F.when(F.col("_n").isNull(), "inserted").when(equal, "kept").otherwise("updated")
+    return (
+        source.select(columns).join(held, key_column, "left")
+        .withColumn("change", change)
+        .withColumn(run_column, F.when(F.col("change") == "kept", F.col("_run")).otherwise(F.lit(stamp)))
+        .select(*silver.columns, "change")
+    )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from stratum.functions.expressions import INCREMENTAL, as_datetime
 
+BROADCAST_RUNS = 100_000  # marks sent to every worker, at most (a few MB)
+
 
 def is_incremental(strategy: str | None) -> bool:
     """Only the exact value 'INC' selects an incremental load."""
@@ -89,14 +91,15 @@ def late_rows(
 
     The mark before a run is the largest non-NULL watermark of all earlier
     runs.  A strict incremental extract never returns such rows, so they only
-    arrive through reruns or backfills.  The per-run marks are one row per run;
-    Spark measures that side at run time and broadcasts it when it is small.
+    arrive through reruns or backfills.  The marks are one row per run; up to
+    ``BROADCAST_RUNS`` of them are broadcast, so landed rows are not shuffled.
     """
     marks = mark_progression(batches, run_column, watermark_column).select(
         run_column, F.col("watermark_from").alias("mark_before")
     )
+    runs = batches.select(run_column).distinct().limit(BROADCAST_RUNS + 1).count()
     joined = batches.select(run_column, key_column, watermark_column).join(
-        marks, run_column, "inner"
+        F.broadcast(marks) if runs <= BROADCAST_RUNS else marks, run_column, "inner"
     )
     return joined.where(
         F.col(watermark_column).isNotNull()

@@ -229,9 +229,9 @@ def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every run is measured against the same target.  The target's keys are
     reduced to one row per key before the join, so repeated target keys do
-    not change the counts.
+    not change the counts.  Rows with a NULL key never match and skip the join.
     """
-    landed = _landed(spark, tables_dir).dropDuplicates()
+    landed = _landed(spark, tables_dir).dropDuplicates().select(RUN, KEY)
     target_keys = (
         read_table(spark, tables_dir, "order_header")
         .where(F.col(KEY).isNotNull())
@@ -239,8 +239,9 @@ def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
-    matched = landed.select(RUN, KEY).join(target_keys, KEY, "left")
-    return matched.groupBy(RUN).agg(
+    matched = landed.where(F.col(KEY).isNotNull()).join(target_keys, KEY, "left").select(RUN, "_hit")
+    unkeyed = landed.where(F.col(KEY).isNull()).select(RUN, F.lit(None).cast("boolean").alias("_hit"))
+    return matched.union(unkeyed).groupBy(RUN).agg(
         F.count(F.lit(1)).alias("Total_row_count"),
         F.count_if(F.col("_hit").isNull()).alias("Records_inserted"),
         F.count_if(F.col("_hit").isNotNull()).alias("Records_updated"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from stratum.operators.history import repaired_rows
 from stratum.operators.merge import KeyConflictError
-from stratum.plans import landed
+from stratum.plans import landed, order_history
 from tests.compare import assert_matches_sql, duck_rows
 
 CASES = [
@@ -24,6 +25,8 @@ CASES = [
     (landed.top_changed_orders, landed.TOP_CHANGED_ORDERS_SQL),
     (landed.late_row_rate_by_run, landed.LATE_ROW_RATE_BY_RUN_SQL),
     (landed.deleted_orders_in_silver, landed.DELETED_ORDERS_IN_SILVER_SQL),
+    (order_history.order_versions, order_history.ORDER_VERSIONS_SQL),
+    (order_history.repaired_orders, order_history.REPAIRED_ORDERS_SQL),
 ]
 
 REPLAYS = {
@@ -70,3 +73,18 @@ def test_approx_customers_within_tolerance(spark, mid_dir):
         got_rows, approx = got[run]
         assert got_rows == rows
         assert abs(approx - customers) <= max(0.05 * customers, 2)
+
+
+def test_repairing_again_changes_nothing(spark):
+    columns = "run_stamp string, order_id long, status string"
+    silver = spark.createDataFrame(
+        [("r1", 1, "open"), ("r2", 2, None), ("r2", 3, "paid"), ("r2", 3, "open"), ("r1", None, "x"), ("r1", 9, "gone")],
+        columns,
+    )
+    source = spark.createDataFrame([(1, "paid"), (2, None), (3, "paid"), (4, "new")], "order_id long, status string")
+    first = repaired_rows(silver, source, "run_stamp", "order_id", "r5")
+    assert {r["order_id"]: (r["run_stamp"], r["change"]) for r in first.collect()} == {
+        1: ("r5", "updated"), 2: ("r2", "kept"), 3: ("r5", "updated"), 4: ("r5", "inserted"),
+    }
+    again = repaired_rows(first.drop("change"), source, "run_stamp", "order_id", "r6")
+    assert {r["change"] for r in again.collect()} == {"kept"}
