@@ -130,7 +130,7 @@ def secret_spans(text: Column) -> Column:
         only(text.contains("AKIA"), spans(text, ACCESS, 1)),
         only(text.rlike(HEX), spans(text, HEX, 2)),
     )
-    long_ = only(text.rlike(r"[0-9][A-Za-z+/_=-]*[0-9]") & text.rlike(CANDIDATE), spans(text, CANDIDATE, 3, lambda s: suspicious(s["value"])))
+    long_ = only(text.rlike(CANDIDATE), spans(text, CANDIDATE, 3, lambda s: suspicious(s["value"])))
     return F.struct(base.alias("base"), long_.alias("long"))
 
 

@@ -178,6 +178,12 @@ def test_secrets_are_found_placed_and_masked(spark, odd, empty):
     assert abs(one.select(secrets.window_entropy(one["s"])).first()[0] - entropy) < 1e-9
 
 
+def test_random_key_with_one_digit_is_found(spark):
+    key = "kRtYpLmQzXwVbNc7JhGfDsAe"  # made up for the test
+    found = secrets.find_secrets(spark.createDataFrame([(1, f"the key is {key}", 1)], SCHEMA)).first()["secrets"]
+    assert [(s["kind"], s["value"]) for s in found] == [(3, key)]
+
+
 def test_benchmark_windows_cover_their_words(spark, odd, empty):
     items = spark.createDataFrame([(1, "A b c d e f g h i j k l"), (2, "Short ITEM"), (3, None), (4, "..."), (None, "lone words")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "x a B c, d e f g h i j k y short item short"), (2, "b c d e f g h i j"), (3, None), (4, "lone words"), (4, "lone words")], "doc_id long, text string")
