@@ -117,7 +117,7 @@ def suspicious(string: Column) -> Column:
 def secret_spans(text: Column) -> Column:
     """All secrets of a text in order of start and kind; none for null and empty texts.
 
-    The patterns' spans always stay; an entropy span that overlaps one of them
+    The patterns' spans always stay; an entropy span that they cover entirely
     is left out.  Each pattern runs only on texts that a cheaper test lets by.
     """
     text = F.coalesce(text, F.lit(""))
@@ -142,10 +142,13 @@ def find_secrets(docs: DataFrame, text: str = "text", to: str = "secrets") -> Da
     """
     kept = [c for c in docs.columns if c != to]
     found = docs.select(*kept, secret_spans(F.col(text)).alias("found_spans"))
-    apart = lambda s: ~F.exists("found_spans.base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    return found.select(
-        *kept, F.array_sort(F.concat("found_spans.base", F.filter("found_spans.long", apart))).alias(to)
+    # How far the patterns' spans reach without a gap from the start of a span.
+    reach = lambda s: F.aggregate(
+        F.array_sort("found_spans.base"), s["start"],
+        lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at),
     )
+    more = F.filter("found_spans.long", lambda s: reach(s) < s["end"])
+    return found.select(*kept, F.array_sort(F.concat("found_spans.base", more)).alias(to))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:

@@ -184,6 +184,14 @@ def test_random_key_with_one_digit_is_found(spark):
     assert [(s["kind"], s["value"]) for s in found] == [(3, key)]
 
 
+def test_secret_joined_to_a_key_id_is_masked_too(spark):
+    pair = f"AKIA{'Z9' * 8}/q7Rt2LmX9vBz4KpW8sYd3HnC"  # made up for the test
+    found = secrets.find_secrets(spark.createDataFrame([(1, f"use {pair} now", 1)], SCHEMA))
+    row = found.select("secrets", secrets.redacted(found["text"], found["secrets"]).alias("clean")).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in row["secrets"]] == [(1, 4, 24), (3, 4, 4 + len(pair))]
+    assert row["clean"] == "use [SECRET] now"
+
+
 def test_benchmark_windows_cover_their_words(spark, odd, empty):
     items = spark.createDataFrame([(1, "A b c d e f g h i j k l"), (2, "Short ITEM"), (3, None), (4, "..."), (None, "lone words")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "x a B c, d e f g h i j k y short item short"), (2, "b c d e f g h i j"), (3, None), (4, "lone words"), (4, "lone words")], "doc_id long, text string")
