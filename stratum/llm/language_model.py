@@ -1,9 +1,10 @@
 """Score texts with a bigram model kept in a log-frequency Bloom filter.
 
 Counts of words and word pairs are rounded to powers of two.  A count of level
-``q`` is stored as the keys (n-gram, 1) to (n-gram, q) in a Bloom filter of a
-fixed size, which is broadcast; asking for one level after the other until one
-is missing gives the count back.  The probability of a word blends how often
+``q`` is stored as the keys (n-gram, 1) to (n-gram, q) in a Bloom filter;
+asking for one level after the other until one is missing gives the count back.
+The filter grows with the number of keys.  It is stored in parts of a fixed
+size, and a worker holds one of them at a time.  The probability of a word blends how often
 it follows the word before with how frequent it is.
 
 Beside it every text gets an exact unigram score.  The most frequent words are
@@ -12,23 +13,28 @@ looked up in a table of bounded size, all others are joined with the counts.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.text import held_out, mix, most_common, stored, text_bytes, word_hashes
+from stratum.session import fresh_dir
 from stratum.sources.tables import read_table
 
 END = mix(np.zeros(1, np.uint64), 13)  # stands for the end of a text
 CHUNK = 2_000_000  # tokens counted at once
 KNOWN = 2**20  # words in the broadcast table, at most (16 MB)
-FILTER_BITS = 2**28  # of the Bloom filter (32 MB)
+FILTER_BITS = 2**28  # of a part of the Bloom filter (32 MB)
+PART_KEYS = FILTER_BITS // 8  # in a part, about
 PROBES = 3
-SEGMENTS = 256  # parts of the filter that are built apart
+SEGMENTS = 256  # of a part, built apart
+BLOCK = 100_000  # tokens scored at once for each part of the filter
 BLEND = 0.6  # weight of the word pair
 
 
@@ -42,7 +48,7 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """Counts of all words (size 1) and of word pairs seen twice or more (size 2)."""
+    """Counts of all words (size 1) and of all word pairs (size 2)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -67,8 +73,7 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
             yield from counted()
 
     partial = texts.select("text").mapInArrow(count, "gram long, size tinyint, n long")
-    total = partial.groupBy("gram", "size").agg(F.sum("n").alias("n"))
-    return stored(total.where("size = 1 or n > 1"), "ngrams")
+    return stored(partial.groupBy("gram", "size").agg(F.sum("n").alias("n")), "ngrams")
 
 
 def bit_positions(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
@@ -76,44 +81,59 @@ def bit_positions(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
     return (mix(grams, level * PROBES + probe) % np.uint64(FILTER_BITS // SEGMENTS)).astype(np.int64)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter's bytes, one row per segment.
-
-    If the counts are too many for the filter's size, the rarest word pairs
-    and words are left to the blend's smoothing.
-    """
+def build_filter(counts: DataFrame, part_keys: int = PART_KEYS) -> tuple[str, int]:
+    """Store a filter of all counts; returns its folder and its number of parts."""
     level = F.floor(F.log2("n")).cast("int") + 1
-    sizes = {r["level"]: r["count"] for r in counts.groupBy(level.alias("level")).count().collect()}
-    floor, room = max(sizes, default=1) + 1, FILTER_BITS // 8
-    while floor > 1 and room >= sizes.get(floor - 1, 0) * (floor - 1):
-        floor -= 1
-        room -= sizes.get(floor, 0) * floor
+    keys = counts.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
+    parts = -(-keys // part_keys)
 
     def build(table: pa.Table) -> pa.Table:
         bits = np.zeros(FILTER_BITS // SEGMENTS, bool)
         grams, top = table["gram"].to_numpy().view(np.uint64), table["level"].to_numpy()
         for one in range(1, int(top.max()) + 1):
+            some = grams[top >= one]
             for probe in range(PROBES):
-                bits[bit_positions(grams[top >= one], one, probe)] = True
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
-
-    split = counts.select("gram", level.alias("level"), F.pmod("gram", F.lit(SEGMENTS)).cast("int").alias("segment"))
-    parts = split.where(F.col("level") >= floor).groupBy("segment").applyInArrow(build, "segment int, bits binary")
+                bits[bit_positions(some, one, probe)] = True
+        segment = table["segment"][0].as_py()
+        return pa.table({
+            "part": pa.array([segment // SEGMENTS], pa.int32()), "segment": pa.array([segment % SEGMENTS], pa.int32()),
+            "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()]),
+        })
+
+    segment = F.pmod("gram", F.lit(max(parts, 1) * SEGMENTS)).cast("int")
+    split = counts.select("gram", level.alias("level"), segment.alias("segment"))
+    built = split.groupBy("segment").applyInArrow(build, "part int, segment int, bits binary")
+    folder = fresh_dir(counts.sparkSession, "ngram-filter")
+    built.repartition("part").write.partitionBy("part").parquet(folder)
+    return folder, parts
+
+
+@functools.lru_cache(maxsize=1)
+def filter_part(folder: str, part: int) -> np.ndarray:
+    """The bytes of one part of a stored filter, one row per segment."""
     table = np.zeros((SEGMENTS, FILTER_BITS // SEGMENTS // 8), np.uint8)
-    for row in parts.toLocalIterator():
-        table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    store, path = fs.FileSystem.from_uri(f"{folder}/part={part}")
+    for file in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if file.extension == "parquet":
+            with store.open_input_file(file.path) as source:
+                for batch in parquet.ParquetFile(source).iter_batches(64, columns=["segment", "bits"]):
+                    for segment, bits in zip(batch["segment"].to_pylist(), batch["bits"]):
+                        table[segment] = np.frombuffer(bits.as_buffer(), np.uint8)
     return table
 
 
-def estimated_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Counts read back from the filter, 0 for n-grams it lacks."""
-    levels, open_, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
-    segments = grams.view(np.int64) % SEGMENTS
-    while len(open_):
-        for probe in range(PROBES):
-            at = bit_positions(grams[open_], level, probe)
-            open_ = open_[table[segments[open_], at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
-        levels[open_], level = level, level + 1
+def estimated_counts(folder: str, parts: int, grams: np.ndarray) -> np.ndarray:
+    """Counts read back from all parts of the filter, 0 for n-grams it lacks."""
+    levels = np.zeros(len(grams), np.int64)
+    segments = grams.view(np.int64) % (max(parts, 1) * SEGMENTS)
+    for part in range(parts):
+        open_, level = np.flatnonzero(segments // SEGMENTS == part), 1
+        table = filter_part(folder, part)
+        while len(open_):
+            for probe in range(PROBES):
+                at = bit_positions(grams[open_], level, probe)
+                open_ = open_[table[segments[open_] % SEGMENTS, at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
+            levels[open_], level = level, level + 1
     return np.where(levels > 1, 0.75 * 2.0**levels, levels)
 
 
@@ -130,10 +150,12 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = counts.where("size = 1").select("gram", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm = total + 0.5 * (kinds + 1)
-    shared = spark.sparkContext.broadcast((*most_common(words, "gram", KNOWN), build_filter(counts)))
+    shared = spark.sparkContext.broadcast(most_common(words, "gram", KNOWN))
+    folder, parts = build_filter(counts)
+    block = min(BLOCK * max(parts, 1), CHUNK)  # so that parts are read less often
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, table = shared.value
+        known, times = shared.value
         row = TaskContext.get().partitionId() << 40
 
         def scored(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
@@ -147,10 +169,11 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 found = known[at] == grams
                 count = np.where(found, times[at], 0.0)
             exact = np.where(found, np.log10(count + 0.5), 0.0)
-            count[~found] = estimated_counts(table, grams[~found])
+            asked = estimated_counts(folder, parts, np.concatenate([grams[~found], word_pairs(grams)]))
+            count[~found], pairs = np.split(asked, [len(grams) - np.count_nonzero(found)])
             chance = (count + 0.5) / norm
             follows = np.zeros(len(grams))
-            follows[1:] = estimated_counts(table, word_pairs(grams)) / np.maximum(count[:-1], 1)
+            follows[1:] = pairs / np.maximum(count[:-1], 1)
             blended = BLEND * np.minimum(follows, 1) + (1 - BLEND) * chance
             blended[starts] = chance[starts]
             rare = pa.ListArray.from_arrays(
@@ -172,7 +195,7 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 ids.append(doc_id)
                 texts.append(words)
                 size += len(words)
-                if size > 100_000:
+                if size > block:
                     yield scored(ids, texts)
                     ids, texts, size = [], [], 0
             if texts:

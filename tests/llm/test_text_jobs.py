@@ -161,6 +161,19 @@ def test_language_scores_equal_exact_counts(odd, empty):
     assert language_model.language_scores(empty, empty).count() == 0
 
 
+def test_language_model_keeps_rare_ngrams_however_many(spark):
+    grams = np.random.default_rng(5).integers(-(2**62), 2**62, 600)
+    times = [1, 2, 5] * 200
+    counts = spark.createDataFrame(list(zip(grams.tolist(), times)), "gram long, n long")
+    folder, parts = language_model.build_filter(counts, part_keys=500)
+    assert parts == 3  # 1, 2 and 3 keys for each count
+    assert language_model.estimated_counts(folder, parts, grams.view(np.uint64)).tolist() == [1, 3, 6] * 200
+    once = spark.createDataFrame([(1, "a b c", 1)], SCHEMA)
+    chance = 1.5 / (4 + 0.5 * 5)
+    want = math.log10(chance) + 3 * math.log10(0.6 + 0.4 * chance)
+    assert abs(language_model.language_scores(once, once).first()["score"] - want) < 1e-9
+
+
 def test_secrets_are_found_placed_and_masked(spark, odd, empty):
     key = "q7Rt2LmX9vBz4KpW8sYd3HnC"
     text = f"é password = \"hunter22\" secret=token: abc {'0f' * 14} id {key} x AKIA{'Z9' * 9} 12345678901234567890123"
