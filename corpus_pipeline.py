@@ -60,7 +60,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut and pack the documents into sequences of at most 2048 tokens."""
+    """Token ids of the documents, cut and packed into sequences of at most 2048."""
     return packed_documents(docs)
 
 

@@ -6,13 +6,13 @@ each sequence starts with the longest piece left, and a subset-sum search over
 bit sets finds the lengths that fill the rest best.  The combination is used as
 often as the counts allow, then the search goes on with what remains.
 
-Pieces find their place by their rank among the pieces of the same length, so
-assigning them takes no shuffle of token ids.
+Pieces find their place by their rank among the pieces of the same length.
+They carry their token ids along, so a sequence is its pieces' ids in order of
+``offset``.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +26,14 @@ from stratum.llm.tokens import text_encoder, tokenizer_path
 from stratum.sources.tables import read_table
 
 PIECES = (
-    "doc_id long, piece int, start long, length long, ids_crc32 long, part int, part_rank long"
+    "doc_id long, piece int, start long, length long, ids binary, part int, part_rank long"
 )
 
 
 def document_pieces(
     docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None
 ) -> DataFrame:
-    """Token counts and checksums of the pieces that documents are cut into.
+    """Token ids of the pieces that documents are cut into.
 
     Each text (null: empty) is encoded whole and ended by ``end_id``; only
     documents longer than ``capacity`` are cut.  ``part`` and ``part_rank``
@@ -52,10 +52,10 @@ def document_pieces(
                 ids = np.concatenate([ids, end]).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     some = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(some), zlib.crc32(some), part, seen[len(some)]))
+                    rows.append((doc_id, piece, start, len(some), some.tobytes(), part, seen[len(some)]))
                     seen[len(some)] += 1
             if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
                 names = [field.split()[0] for field in PIECES.split(", ")]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names
@@ -131,7 +131,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         "length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
     ranked = pieces.join(before, ["length", "part"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+        "doc_id", "piece", "start", "length", "ids",
         (F.col("before") + F.col("part_rank")).alias("rank"),
     )
 
@@ -143,16 +143,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             since = rank - row[:, 1]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")),
+                    *(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids")),
                     pa.array(row[:, 3] + since // row[:, 2]),
                     pa.array(row[:, 4] + since % row[:, 2] * length),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
+                ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"],
             )
 
     return ranked.mapInArrow(
         place,
-        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long",
     )
 
 
@@ -161,12 +161,21 @@ def packed_documents(
 ) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens.
 
+    Returns each piece's ``ids`` (32 bits each, little-endian) with its
+    ``sequence_id`` and ``offset`` there.
     A null text packs as an empty one, its end id alone; rows with null or
     repeated ``doc_id`` are all packed; an empty table gives no rows.
     """
     return pack(stored(document_pieces(docs, capacity, end_id, tokenizer), "pieces"), capacity)
 
 
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with the crc32 of their ids in place of the ids."""
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return packed_documents(read_table(spark, tables_dir, "documents"))
+    """Places and checksums of all documents' pieces in sequences of at most 2048 tokens."""
+    return with_checksums(packed_documents(read_table(spark, tables_dir, "documents")))

@@ -86,13 +86,17 @@ def test_packing_places_every_piece_once(odd, empty, encode):
     rows = packing.packed_documents(odd, capacity=64).collect()
     ids = [[*encode(text), 0] for _, text, _ in ODD]
     whole = sorted(crc(one[i : i + 64]) for one in ids for i in range(0, len(one), 64))
-    assert sorted(r["ids_crc32"] for r in rows) == whole
+    assert sorted(zlib.crc32(r["ids"]) for r in rows) == whole
+    assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
+    long_ = sorted((r["start"], r["ids"]) for r in rows if r["doc_id"] == 5)
+    assert [x for _, some in long_ for x in np.frombuffer(some, "<u4")] == ids[4]
     for _, group in itertools.groupby(sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])), lambda r: r["sequence_id"]):
         at = 0
         for row in group:
             assert row["offset"] == at
             at += row["length"]
         assert at <= 64
+    assert sorted(r["ids_crc32"] for r in packing.with_checksums(packing.packed_documents(odd, capacity=64)).collect()) == whole
     assert packing.packed_documents(empty).count() == 0
 
 
