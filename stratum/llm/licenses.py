@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.text import alnum_words, text_bytes
+from stratum.llm.text import alnum_words, text_bytes, unused
 from stratum.sources.tables import read_table
 
 
@@ -174,7 +174,8 @@ def license_matches(docs: DataFrame, templates: tuple[Template, ...] = PHRASES +
         return pa.array([{"n_words": len(w), "matches": index.matches(w)} for w in split], MATCH_TYPE)
 
     kept = [c for c in docs.columns if c not in ("n_words", "matches")]
-    return docs.select(*kept, find("text").alias("found")).select(*kept, "found.n_words", "found.matches")
+    found = unused(docs, "found")
+    return docs.select(*kept, find("text").alias(found)).select(*kept, f"{found}.n_words", f"{found}.matches")
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.text import small_batches, stored, text_bytes
+from stratum.llm.text import in_arrow, small_batches, stored, text_bytes
 from stratum.llm.tokens import text_encoder, tokenizer_path
 from stratum.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def document_pieces(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return in_arrow(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.llm.text import LOWER, held_out, text_bytes
+from stratum.llm.text import LOWER, held_out, text_bytes, unused
 from stratum.llm.training import labelled_sample
 from stratum.sources.tables import read_table
 
@@ -179,8 +179,9 @@ def quality_scores(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     Every row keeps its columns; one of that name is replaced.
     """
     kept = [c for c in docs.columns if c != "quality_score"]
-    scored = docs.select(*kept, text_statistics("text").alias("text_stats"))
-    return scored.select(*kept, model.score("text_stats").alias("quality_score"))
+    stats = unused(docs, "text_stats")
+    scored = docs.select(*kept, text_statistics("text").alias(stats))
+    return scored.select(*kept, model.score(stats).alias("quality_score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,14 @@ is exclusive.
 from __future__ import annotations
 
 import functools
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.text import unused
 from stratum.sources.tables import read_table
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -27,6 +30,8 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
+PACKED, BITS = 12, 5  # counts in one number, and bits of each
+PORTION = 256
 
 
 @dataclass(frozen=True)
@@ -44,15 +49,36 @@ CLASSES = (
 )
 
 # Strings that look random but are no secrets: numbers, identifiers of the
-# form 8-4-4-4-12, words joined by marks, and examples that say so.
+# form 8-4-4-4-12, and examples that say so (longer strings hold such a word
+# by chance).
 ALLOWED = (
     r"^[0-9_=+/-]+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^[^0-9]*$",
-    r"(?i)example|sample|placeholder|changeme|xxxx",
+    r"^(?=.{1,100}$).*(?i:example|sample|placeholder|changeme|xxxx)",
 )
 
 
+def gathered(items: Column, start: Column, step: Callable, kind: str) -> Column:
+    """An array of what ``step(at, item)`` makes of each item, a struct with an ``end``.
+
+    ``at`` is the end of the item before.  Results are put aside in portions,
+    as adding to an array copies it.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(state: Column, item: Column) -> Column:
+        made = step(state["at"], item)
+        full = F.size(state["new"]) >= PORTION
+        return F.struct(
+            made["end"].alias("at"),
+            F.when(full, F.array(made)).otherwise(F.concat(state["new"], F.array(made))).alias("new"),
+            F.when(full, F.concat(state["old"], F.array(state["new"]))).otherwise(state["old"]).alias("old"),
+        )
+
+    first = F.struct(start.alias("at"), none.alias("new"), F.array().cast(f"array<array<{kind}>>").alias("old"))
+    return F.aggregate(items, first, add, lambda state: F.flatten(F.concat(state["old"], F.array(state["new"]))))
+
+
 def spans(text: Column, pattern: str, kind: int, keep=None, value: int = 0) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end, value) structs.
 
@@ -63,51 +89,84 @@ def spans(text: Column, pattern: str, kind: int, keep=None, value: int = 0) -> C
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value)).alias("value"),
     )
-    empty = F.array().cast("array<struct<start:long,kind:int,end:long,value:string>>")
 
-    def add(state: Column, one: Column) -> Column:
-        start = state["at"] + F.length(one["gap"])
+    def place(at: Column, one: Column) -> Column:
+        start = at + F.length(one["gap"])
         end = start + F.length(one["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), one["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), one["value"].alias("value"))
 
     # The last gap has no match after it.
     full = F.filter(found, lambda one: one["match"].isNotNull())
-    placed = F.aggregate(full, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+    placed = gathered(full, F.lit(0).cast("long"), place, "struct<start:long,kind:int,end:long,value:string>")
     return F.filter(placed, keep) if keep else placed
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any window.
 
-    With counts ``c`` of ``w`` characters it is log2(w) - sum(c log2 c) / w; the
-    sum changes only by the character that enters and the one that leaves.
+    With counts ``c`` of ``w`` characters it is log2(w) - sum(c log2 c) / w.  The
+    counts are kept from window to window, and only those of the character that
+    enters and of the one that leaves change, so the time grows with the
+    string's length alone.  They are packed into whole numbers, twelve to each.
+    Characters must lie between ``+`` and ``z``.
     """
-    weight = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(F.lit(0.0))
-
-    def move(state: Column, at: Column) -> Column:
-        start = F.greatest(at - window, F.lit(1))
-        inside = string.substr(start, at - start)
-        count = lambda char: F.length(inside) - F.length(F.replace(inside, char, F.lit("")))
-        leaves, enters = string.substr(start, F.lit(1)), string.substr(at, F.lit(1))
-        gone = F.when(at > window, 1).otherwise(0)
-        old = count(leaves)
-        after = state["sum"] + F.when(gone == 1, weight(old - 1) - weight(old)).otherwise(F.lit(0.0))
-        here = count(enters) - F.when((gone == 1) & (leaves == enters), 1).otherwise(0)
-        total = after + weight(here + 1) - weight(here)
-        return F.struct(
-            total.alias("sum"),
-            F.when(at >= window, F.greatest(state["best"], F.log2(F.lit(float(window))) - total / window))
-            .otherwise(state["best"]).alias("best"),
-        )
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    return F.when(F.length(string) >= window, F.aggregate(F.sequence(F.lit(1), F.length(string)), start, move, lambda s: s["best"])).otherwise(F.lit(0.0))
+    weights = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)))
+    shift = lambda char: (char % PACKED * BITS).cast("int")
+    count = lambda counts, char: F.call_function(
+        "shiftright", F.get(counts, F.floor(char / PACKED).cast("int")), shift(char)
+    ).bitwiseAND(2**BITS - 1).cast("int")
+    weight = lambda c: F.get(weights, c)
+
+    def changed(counts: Column, char: Column, by: int) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), shift(char)) * by
+        return F.transform(counts, lambda packed, place: F.when(place == F.floor(char / PACKED), packed + one).otherwise(packed))
+
+    def enter(state: Column, char: Column) -> Column:
+        before = count(state["counts"], char)
+        return F.struct(changed(state["counts"], char, 1).alias("counts"), (state["sum"] + weight(before + 1) - weight(before)).alias("sum"))
+
+    def leave(state: Column, char: Column) -> Column:
+        before = count(state["counts"], char)
+        less = F.struct(changed(state["counts"], char, -1).alias("counts"), (state["sum"] + weight(before - 1) - weight(before)).alias("sum"))
+        return F.when(char.isNull(), state).otherwise(less)
+
+    def move(state: Column, pair: Column) -> Column:
+        held = lambda make, old, char: F.get(F.transform(F.array(old), lambda one: make(one, char)), F.lit(0))
+        now = held(enter, held(leave, state["now"], pair["leaves"]), pair["enters"])
+        return F.get(F.transform(F.array(now), lambda one: F.struct(
+            one.alias("now"), F.when(pair["full"], F.least(state["least"], one["sum"])).otherwise(state["least"]).alias("least")
+        )), F.lit(0))
+
+    def highest(codes: Column) -> Column:
+        gone = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
+        pairs = F.transform(codes, lambda code, at: F.struct(code.alias("enters"), at.alias("at")))
+        pairs = F.zip_with(pairs, F.slice(gone, 1, F.size(codes)), lambda new, old: F.struct(
+            new["enters"].alias("enters"), old.alias("leaves"), (new["at"] >= window - 1).alias("full")
+        ))
+        groups = -(-(ord("z") - ord("+") + 1) // PACKED)
+        empty = F.struct(F.array_repeat(F.lit(0).cast("long"), groups).alias("counts"), F.lit(0.0).alias("sum"))
+        start = F.struct(empty.alias("now"), F.lit(math.inf).alias("least"))
+        return F.aggregate(pairs, start, move, lambda state: F.lit(math.log2(window)) - state["least"] / window)
+
+    codes = F.transform(F.split(string, ""), lambda char: F.ascii(char) - ord("+"))
+    return F.when(F.length(string) >= window, F.get(F.transform(F.array(codes), highest), F.lit(0))).otherwise(F.lit(0.0))
+
+
+def reads_as_words(string: Column) -> Column:
+    """True for strings of letters and marks that look like names, not like keys.
+
+    Names are of one case, or change case at the start of words only and have
+    as many vowels as words do; random letters change case at every other
+    place, and one in five is a vowel.
+    """
+    share = lambda pattern: F.regexp_count(string, F.lit(pattern)) / F.length(string)
+    changes = share("[a-z](?=[A-Z])|[A-Z](?=[a-z])")
+    return ~string.rlike("[0-9]") & ((changes < 0.3) | (share("[AEIOUaeiou]") >= 0.3))
 
 
 def suspicious(string: Column) -> Column:
     """True for strings random enough for their character class and not allowed."""
-    allowed = functools.reduce(lambda a, b: a | b, (string.rlike(p) for p in ALLOWED))
+    allowed = functools.reduce(lambda a, b: a | b, (string.rlike(p) for p in ALLOWED), reads_as_words(string))
     bits = F.lit(99.0)
     for one in reversed(CLASSES):
         bits = F.when(string.rlike(one.pattern), F.lit(one.bits)).otherwise(bits)
@@ -141,14 +200,15 @@ def find_secrets(docs: DataFrame, text: str = "text", to: str = "secrets") -> Da
     replaced.
     """
     kept = [c for c in docs.columns if c != to]
-    found = docs.select(*kept, secret_spans(F.col(text)).alias("found_spans"))
+    spare = unused(docs, "spans")
+    found = docs.select(*kept, secret_spans(F.col(text)).alias(spare))
     # How far the patterns' spans reach without a gap from the start of a span.
     reach = lambda s: F.aggregate(
-        F.array_sort("found_spans.base"), s["start"],
+        F.array_sort(f"{spare}.base"), s["start"],
         lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at),
     )
-    more = F.filter("found_spans.long", lambda s: reach(s) < s["end"])
-    return found.select(*kept, F.array_sort(F.concat("found_spans.base", more)).alias(to))
+    more = F.filter(f"{spare}.long", lambda s: reach(s) < s["end"])
+    return found.select(*kept, F.array_sort(F.concat(f"{spare}.base", more)).alias(to))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:

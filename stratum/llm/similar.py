@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import components
-from stratum.llm.text import distinct, mix, most_common, repeats, small_batches, stored, text_bytes, word_hashes
+from stratum.llm.text import distinct, in_arrow, mix, most_common, repeats, small_batches, stored, text_bytes, word_hashes
 from stratum.sources.tables import read_table
 
 # Odd factors that tell an n-gram's places and its length apart.
@@ -82,7 +82,7 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
         if waiting:
             yield repeated()
 
-    counts = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = in_arrow(docs.select("text"), count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = stored(counts.where("n >= 4"), "common-shingles")
     return most_common(counts, "token", COMMON, least=4)
 
@@ -109,7 +109,7 @@ def prefix_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ["node", "doc_id", "n", "prefix"],
             )
 
-    return stored(keyed(docs).mapInArrow(prefixes, "node long, doc_id long, n long, prefix array<long>"), "prefixes")
+    return stored(in_arrow(keyed(docs), prefixes, "node long, doc_id long, n long, prefix array<long>"), "prefixes")
 
 
 def least_overlap(n: Column, m: Column, percent: int) -> Column:
@@ -149,7 +149,7 @@ def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
                 [pa.array(node[some]), pa.array(halves, pa.list_(pa.int32()))], ["node", "tokens"]
             )
 
-    chosen = stored(keyed(docs).mapInArrow(sets, "node long, tokens array<int>").dropDuplicates(["node"]), "sets")
+    chosen = stored(in_arrow(keyed(docs), sets, "node long, tokens array<int>").dropDuplicates(["node"]), "sets")
     both = pairs.join(chosen.toDF("a", "ta"), "a").join(chosen.toDF("b", "tb"), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("ta", "tb")).alias("k"), (F.size("ta") + F.size("tb")).alias("all"))
     return shared.where(100 * F.col("k") >= percent * (F.col("all") - F.col("k"))).select("a", "b")

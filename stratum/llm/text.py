@@ -7,7 +7,9 @@ word alone is worked out once per distinct word and remembered.
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -85,6 +87,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 BYTE_KEYS = mix(np.arange(256, dtype=np.uint64), 11) | np.uint64(1)
 BASE = 0xA0761D6478BD642F
 GROUP = 2**20  # bytes hashed together
+LONG_WORD = 256  # bytes
 
 
 @functools.lru_cache(maxsize=1)
@@ -130,7 +133,12 @@ def find_words(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sums *= up[: len(joined)]
     np.cumsum(sums, out=sums)
     before, last = edges[::2], edges[1::2]
-    return mix((sums[last] - sums[before]) * down[before]), before + 1, last + 1
+    hashes = mix((sums[last] - sums[before]) * down[before])
+    # Long words can be made to agree in such sums, so they get a digest.
+    for place in np.flatnonzero(last - before > LONG_WORD).tolist():
+        digest = hashlib.blake2b(joined[before[place] + 1 : last[place] + 1].tobytes(), digest_size=8)
+        hashes[place] = int.from_bytes(digest.digest(), "little")
+    return hashes, before + 1, last + 1
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -176,6 +184,32 @@ def most_common(counts: DataFrame, key: str, limit: int, least: int = 1) -> tupl
     return keys[order], table["n"].to_numpy()[order]
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table does not have, whatever its case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass batches on and then give unused memory back to the system.
+
+    Python workers stay for later tasks, and what they keep is missing to jobs
+    that need the memory for something else.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
+def in_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with a function that needs much memory for a while."""
+    return df.mapInArrow(lambda batches: released(function(batches)), schema)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
