@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and works on all that the stage
 before it kept; its result is written as Parquet and read again.  All stages
-but the last return documents with the columns they came with.
+but the last return documents with the columns they came with, whatever these
+are named.  An empty table passes through all of them.
 
 Run it with ``run(spark, tables_dir)`` on a folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``.
@@ -18,12 +19,15 @@ from stratum.llm.packing import packed_documents
 from stratum.llm.quality import learn_quality, quality_scores
 from stratum.llm.secrets import find_secrets, redacted
 from stratum.llm.similar import similar_documents
-from stratum.llm.text import stored
+from stratum.llm.text import stored, unused
 from stratum.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject (score under 0.5)."""
+    """Drop documents that the quality rules reject (score under 0.5).
+
+    Null texts score as empty ones; repeated rows share their score.
+    """
     model = learn_quality(docs, read_table(spark, tables_dir, "labels"))
     return quality_scores(docs, model).where("quality_score >= 0.5").select(docs.columns)
 
@@ -42,17 +46,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
+    """Drop documents that hold ten words in a row of a benchmark item.
+
+    Null texts hold nothing and stay; repeated rows stay or go together.
+    """
     found = contamination(docs, read_table(spark, tables_dir, "benchmark"))
     dirty = stored(found.where("n_hit > 0").select("node").distinct(), "contaminated")
-    node = F.xxhash64("doc_id", "text")
-    return docs.withColumn("row_node", node).join(dirty, F.col("row_node") == dirty.node, "left_anti").select(docs.columns)
+    name = unused(docs, "node")
+    marked = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    return marked.join(dirty.withColumnRenamed("node", name), name, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace credentials in texts by a mask; all documents stay."""
-    found = find_secrets(docs, to="found_secrets")
-    text = redacted(F.col("text"), F.col("found_secrets"))
+    """Replace credentials in texts by a mask; all rows stay, null texts as they are."""
+    secrets = unused(docs, "secrets")
+    found = find_secrets(docs, to=secrets)
+    text = redacted(F.col("text"), F.col(secrets))
     masked = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -60,7 +69,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of the documents, cut and packed into sequences of at most 2048."""
+    """Token ids of the documents, cut and packed into sequences of at most 2048.
+
+    A null text packs as an empty one; repeated rows are each packed.
+    """
     return packed_documents(docs)
 
 
