@@ -31,11 +31,23 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Python workers stay for later tasks, and allocators keep what was freed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows, few at a time, so that only their texts are held as Python objects."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+            release_memory()
 
 
 def spaced_words(text: bytes) -> list[bytes]:
@@ -192,24 +204,6 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass batches on and then give unused memory back to the system.
-
-    Python workers stay for later tasks, and what they keep is missing to jobs
-    that need the memory for something else.
-    """
-    yield from batches
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
-    if trim:
-        trim(0)
-
-
-def in_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with a function that needs much memory for a while."""
-    return df.mapInArrow(lambda batches: released(function(batches)), schema)
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
