@@ -68,18 +68,25 @@ def entries(passages: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def passage_hits(docs: DataFrame, items: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Where passages stand in documents, and which items they come from."""
+    """Where passages stand in documents, and which items they come from.
+
+    Documents' words meet the passages' entries alone; texts are read again
+    only for documents in which a passage may stand.
+    """
     windows = stored(item_windows(items, width), "benchmark-windows")
     index = stored(entries(windows.select("passage", "length").distinct(), docs), "passage-entries")
-    words = docs.select("node", words_of(F.col("text")).alias("words"))
-    at = words.select("node", "words", F.posexplode("words").alias("at", "own")).withColumn("word", F.lower("own"))
+    at = docs.select("node", F.posexplode(words_of(F.col("text"))).alias("at", "own"))
     start = F.col("at") - F.col("place")
-    there = small_letters(F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")), " "))
-    hits = (
-        at.join(if_small(index), "word")
-        .where((start >= 0) & (start + F.col("length") <= F.size("words")))
-        .where(there == F.col("passage"))
-        .select("node", start.alias("start"), (start + F.col("length")).alias("end"), F.xxhash64("passage").alias("window"))
+    possible = (
+        at.select("node", "at", F.lower("own").alias("word")).join(if_small(index), "word").where(start >= 0)
+        .groupBy("node").agg(F.collect_set(F.struct(start.alias("start"), "length", "passage")).alias("places"))
+    )
+    there = lambda words, at: small_letters(F.array_join(F.slice(words, at["start"] + 1, at["length"]), " "))
+    # The words are handed to the filter whole, so each text is cut once.
+    real = F.transform(F.array(words_of(F.col("text"))), lambda words: F.filter("places", lambda at: there(words, at) == at["passage"]))
+    found = docs.join(stored(possible, "passage-places"), "node").select("node", F.explode(F.flatten(real)).alias("at"))
+    hits = found.select(
+        "node", "at.start", (F.col("at.start") + F.col("at.length")).alias("end"), F.xxhash64("at.passage").alias("window")
     )
     return stored(hits, "passage-hits"), windows.select("item_id", F.xxhash64("passage").alias("window"))
 
