@@ -18,9 +18,9 @@ single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import any_null, none_null
@@ -188,25 +188,26 @@ def latest_run_rows(history: DataFrame, run_column: str, key_column: str) -> Dat
 
 
 def repaired_rows(
-    silver: DataFrame, source: DataFrame, run_column: str, key_column: str, stamp: str
+    silver: DataFrame, source: DataFrame, key_column: str, stamps: Mapping[str, Column]
 ) -> DataFrame:
     """Source rows as silver should hold them, with what had to be done for each.
 
-    A row that silver holds exactly once and without a difference keeps its run;
-    all others carry ``stamp``.  ``change`` is ``kept``, ``updated`` or
-    ``inserted`` (the key was not there).
+    ``stamps`` has the columns that the source lacks, as they tell of the load
+    that wrote a row.  A row that silver holds exactly once and without a
+    difference keeps its own; all others get these.  ``change`` is ``kept``,
+    ``updated`` or ``inserted`` (the key was not there).
     """
-    columns = [c for c in silver.columns if c != run_column]
+    columns = [c for c in silver.columns if c not in stamps]
     held = (
         silver.where(F.col(key_column).isNotNull())
         .groupBy(key_column)
-        .agg(F.count("*").alias("_n"), F.max(F.struct(*columns)).alias("_held"), F.max(run_column).alias("_run"))
+        .agg(F.count("*").alias("_n"), F.max(F.struct(*columns)).alias("_held"), F.max(F.struct(*stamps)).alias("_stamps"))
     )
     equal = (F.col("_n") == 1) & F.struct(*columns).eqNullSafe(F.col("_held"))
     change = F.when(F.col("_n").isNull(), "inserted").when(equal, "kept").otherwise("updated")
     return (
         source.select(columns).join(held, key_column, "left")
         .withColumn("change", change)
-        .withColumn(run_column, F.when(F.col("change") == "kept", F.col("_run")).otherwise(F.lit(stamp)))
+        .withColumns({c: F.when(F.col("change") == "kept", F.col(f"_stamps.{c}")).otherwise(new) for c, new in stamps.items()})
         .select(*silver.columns, "change")
     )

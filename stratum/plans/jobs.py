@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import concurrent.futures
 import datetime as dt
+import functools
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -658,8 +659,35 @@ def load_report(ctx: LoadContext) -> DataFrame:
     tries = run_records(ctx).groupBy("domain", "classification", "table_name", "Layer").agg(
         F.max(F.struct("success", *counts)).alias("best")
     )
-    return rows.select(
-        "sno", "domain", "classification", "table_name", stages[F.col("Layer")].alias("Layer"), "last_ingested_time"
-    ).join(tries, ["domain", "classification", "table_name", "Layer"], "left").select(
-        "sno", "table_name", "Layer", "best.success", *(f"best.{c}" for c in counts), "last_ingested_time"
+    rows = rows.select("sno", "domain", "classification", "table_name", stages[F.col("Layer")].alias("Layer"), "last_ingested_time")
+    # Control rows may lack a part of the table's name.
+    same = F.lit(True)
+    for name in ("domain", "classification", "table_name", "Layer"):
+        same = same & rows[name].eqNullSafe(tries[name])
+    return rows.join(tries, same, "left").select(
+        "sno", rows["table_name"], rows["Layer"], "best.success", *(f"best.{c}" for c in counts), "last_ingested_time"
+    )
+
+
+def table_report(ctx: LoadContext) -> DataFrame:
+    """What this run did with each table: rows landed, set aside and merged, and silver's size."""
+    spark, sizes = ctx.spark, []
+    rows = active_loads(current_control(ctx), "BronzeToSilver").collect()
+    for domain, classification, table in map(_table, rows):
+        silver = read_current(spark, ctx.lake, ctx.lake.layer_database("silver", domain, classification), table)
+        if silver is not None:
+            sizes.append(silver.agg(F.lit(table).alias("table_name"), F.count("*").alias("silver_rows")))
+    report = functools.reduce(DataFrame.union, sizes, spark.createDataFrame([], "table_name string, silver_rows long"))
+    done = run_records(ctx).where("success")
+    landed = done.where("Layer = 'landing'").select("table_name", F.col("Total_row_count").alias("landed_rows"))
+    merged = done.where("Layer = 'silver'").select("table_name", "Records_inserted", "Records_updated")
+    report = report.join(landed, "table_name", "left").join(merged, "table_name", "left")
+    aside = F.lit(0).cast("long")
+    logs = glob_paths(spark, f"{ctx.lake.root}/quarantine_log/load=silver-*/_SUCCESS")
+    if logs:
+        held = spark.read.parquet(*(path.rsplit("/", 1)[0] for path in logs)).where(F.col("timestamp") == ts_lit(ctx.run_time))
+        report = report.join(held.groupBy("table_name").agg(F.sum("rows").alias("held")), "table_name", "left")
+        aside = F.coalesce("held", aside)
+    return report.select(
+        "table_name", "landed_rows", aside.alias("quarantined_rows"), "Records_inserted", "Records_updated", "silver_rows"
     )

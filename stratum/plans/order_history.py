@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import as_datetime, stamp_of, stamp_to_time
-from stratum.lake import Lake, read_current, write_version
+from stratum.functions.expressions import as_datetime, stamp_of, stamp_to_time, ts_lit
+from stratum.lake import Lake, read_current, run_tag, write_version
 from stratum.operators.history import key_versions, latest_run_rows, repaired_rows
 from stratum.session import fresh_dir
 from stratum.sinks.writers import audit_append, audit_frame
@@ -62,23 +62,29 @@ FROM v WINDOW w AS (PARTITION BY order_id ORDER BY valid_from)
 
 def repair_silver(
     spark: SparkSession, lake: Lake, domain: str, classification: str, table: str,
-    source: DataFrame, key: str, run_time: str,
+    source: DataFrame, key: str, run_time: str, source_system: str | None = None,
 ) -> DataFrame:
     """Write a silver version that equals the source and log what changed.
 
-    Rows that are right already keep the run that wrote them.  Marks stay as
-    they are, and repairing again changes nothing.
+    Rows that are right already keep the run, or the lineage columns, of the
+    load that wrote them.  Marks stay as they are, batches that wait for silver
+    still wait, and repairing again changes nothing.
     """
     database = lake.layer_database("silver", domain, classification)
     silver = read_current(spark, lake, database, table)
     changes = Observation()
-    repaired = repaired_rows(silver, source, RUN, key, stamp_of(run_time)).observe(
+    stamps = {
+        RUN: F.lit(stamp_of(run_time)), "inserttimestamp": ts_lit(run_time),
+        "source_system_name": F.lit(source_system).cast("string"),
+    }
+    stamps = {name: value for name, value in stamps.items() if name in silver.columns}
+    repaired = repaired_rows(silver, source, key, stamps).observe(
         changes,
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("change") == "inserted").alias("inserted"),
         F.count_if(F.col("change") == "updated").alias("updated"),
     )
-    write_version(spark, lake, database, table, repaired.drop("change"), run_time=run_time)
+    write_version(spark, lake, database, table, repaired.drop("change"), tag=f"repair-{run_tag(run_time)}")
     counts = changes.get
     record = {
         "table_name": table, "domain": domain, "classification": classification, "Layer": "silver",

@@ -294,7 +294,7 @@ def _backlog_of_row(spark: SparkSession, row, source) -> DataFrame:
     ]
     try:
         table = source.read(spark, row["table_name"])
-    except AnalysisException:
+    except (AnalysisException, LookupError):
         empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in BACKLOG_SCHEMA.fields[5:]]
         return spark.range(1).select(*ident, F.lit(False).alias("in_source"), *empty)
     column, mark = row["watermark_column"], row["last_ingested_time"]

@@ -11,13 +11,12 @@ from stratum.lake import Lake, glob_paths, stamp_from_path
 
 
 def landed_runs(spark: SparkSession, lake: Lake, domain: str, classification: str, table: str) -> list[str]:
-    """Run stamps with a landed batch of ``table``, oldest first."""
-    stamps = []
-    prefix = f"/landing/{domain}/{classification}/"
-    for path in glob_paths(spark, lake.landing_glob(domain, classification, table)):
-        tail = path.split(prefix, 1)[1]
-        stamps.append(tail.rsplit("/", 1)[0])
-    return sorted(stamps)
+    """Run stamps with a complete landed batch of ``table``, oldest first.
+
+    A batch is complete once its folder has the ``_SUCCESS`` marker.
+    """
+    written = glob_paths(spark, f"{lake.landing_glob(domain, classification, table)}/_SUCCESS")
+    return sorted("/".join(path.split("/")[-6:-2]) for path in written)
 
 
 def landing_scan(

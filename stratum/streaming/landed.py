@@ -33,7 +33,7 @@ from stratum.lake import (
 from stratum.operators.history import replay_history
 from stratum.operators.lineage import lineage_columns
 from stratum.operators.merge import upsert
-from stratum.sources.lake import landing_scan
+from stratum.sources.lake import landed_runs, landing_scan
 
 RUN = "run_stamp"
 
@@ -92,9 +92,15 @@ def ingest_to_bronze(
     return _run_until_caught_up(writer)
 
 
-def _on_batches(stream: DataFrame, apply, checkpoint_path: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
-    return _run_until_caught_up(writer)
+def _on_arrivals(stream: DataFrame, apply, checkpoint_path: str) -> StreamingQuery:
+    """Call ``apply`` with the runs of which files arrived, and once more at the end.
+
+    A run's marker may come after its last file, when no file announces it.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(_runs_in(batch)))
+    query = _run_until_caught_up(writer.option("checkpointLocation", checkpoint_path))
+    apply([])
+    return query
 
 
 def _runs_in(batch: DataFrame) -> list[str]:
@@ -113,16 +119,18 @@ def dedup_landed(
 ) -> StreamingQuery:
     """Drop exact repeated landed rows before they reach bronze.
 
-    Copies of a row land in the same run, so a run is the unit of work: when
-    any of its files arrives, the whole run is read from its landing folder,
-    deduplicated and written as the partition ``landed_run`` of the output.
-    Doing so again replaces the partition by the same rows.  No state is kept
-    between runs, and a run may arrive however late.
+    Copies of a row land in the same run, so a run is the unit of work: once
+    its folder is complete, the whole run is read from there, deduplicated and
+    written as the partition ``landed_run`` of the output.  Doing so again
+    replaces the partition by the same rows.  No state is kept between runs,
+    and a run may arrive however late.
     """
     spark = stream.sparkSession
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        runs = _runs_in(batch)
+    def apply(arrived: list[str]) -> None:
+        done = {name.partition("=r")[2] for name in list_dirs(spark, output_path)}
+        complete = landed_runs(spark, lake, domain, classification, table)
+        runs = [run for run in complete if run in arrived or run.replace("/", "") not in done]
         if not runs:
             return
         whole = landing_scan(spark, lake, domain, classification, table, runs).dropDuplicates()
@@ -131,7 +139,7 @@ def dedup_landed(
             "partitionOverwriteMode", "dynamic"
         ).mode("overwrite").parquet(output_path)
 
-    return _on_batches(stream, apply, checkpoint_path)
+    return _on_arrivals(stream, apply, checkpoint_path)
 
 
 def _applied_runs(spark: SparkSession, lake: Lake, database: str, table: str) -> set[str]:
@@ -166,8 +174,8 @@ def upsert_to_silver(
 ) -> StreamingQuery:
     """Keep a silver table current by merging each newly landed run into it.
 
-    A run is applied whole, read from its landing folder when any of its files
-    arrives.  Several runs in one micro-batch are applied oldest first (per key
+    A run is applied whole, read from its landing folder once that is complete;
+    until then it stays pending, also when its files were seen before.  Several runs in one micro-batch are applied oldest first (per key
     the latest run wins, exact repeats count once, NULL keys always append) and
     an ambiguous run stops the stream.  The runs that each silver version holds
     are noted, so nothing is applied twice, not even with a new checkpoint.
@@ -175,9 +183,9 @@ def upsert_to_silver(
     spark = stream.sparkSession
     database = lake.layer_database("silver", domain, classification)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _runs_in(batch)
-        runs = sorted(set(arrived) - _applied_runs(spark, lake, database, table)) if arrived else []
+    def apply(arrived: list[str]) -> None:
+        applied = _applied_runs(spark, lake, database, table)
+        runs = [run for run in landed_runs(spark, lake, domain, classification, table) if run not in applied]
         if not runs:
             return
         whole = landing_scan(spark, lake, domain, classification, table, runs)
@@ -188,7 +196,7 @@ def upsert_to_silver(
         spark.createDataFrame([(r,) for r in runs], f"{RUN} string").write.mode("overwrite").parquet(note)
         write_version(spark, lake, database, table, merged)
 
-    return _on_batches(stream, apply, checkpoint_path)
+    return _on_arrivals(stream, apply, checkpoint_path)
 
 
 def batch_tag(spark: SparkSession, checkpoint_path: str, batch_id: int) -> str:

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.__main__ import main
-from stratum.lake import Lake, current_version_path, register_all, write_version
+from stratum.lake import Lake, current_version_path, read_current, register_all, write_version
 from stratum.operators.control import CONTROL_SCHEMA
 from stratum.operators.quality import exact_repeat_reasons
 from stratum.plans import jobs
 from stratum.plans import loads
+from stratum.plans.order_history import repair_silver
 from stratum.session import fresh_dir
 from stratum.sinks.writers import landing_write
 from stratum.sources.lake import landing_scan
@@ -289,3 +290,40 @@ def test_landed_columns_added_later_are_kept(spark):
     assert sorted(map(tuple, got)) == [(1, None), (2, "x")]
     with pytest.raises(FileNotFoundError):
         landing_scan(spark, lake, "d", "c", "t", ["2024/01/01/0000", "2024/01/03/0000"])
+
+
+def test_repair_after_daily_loads_leaves_waiting_batches(spark, small_dir):
+    folders = _orders_states(spark, small_dir)
+    lake = Lake(fresh_dir(spark, "lake"))
+    ctx = jobs.LoadContext(spark, lake, "2024-01-01 06:05:00", source=ParquetSource(folders["v1"]))
+    jobs.medallion_load(ctx, control=_control(spark))
+    database = lake.layer_database("silver", "sales", "general")
+    silver = read_current(spark, lake, database, "orders")
+    assert set(LINEAGE) < set(silver.columns)
+    # Damage silver: a row is lost and another one is wrong.
+    keys = [r[0] for r in silver.select("o_orderkey").orderBy("o_orderkey").take(2)]
+    wrong = F.when(F.col("o_orderkey") == keys[1], F.lit("?")).otherwise(F.col("o_orderstatus"))
+    write_version(spark, lake, database, "orders", silver.where(F.col("o_orderkey") != keys[0]).withColumn("o_orderstatus", wrong))
+    # A bronze batch waits for silver when the repair of the same minute runs.
+    when = "2024-01-02 06:05:00"
+    later = jobs.LoadContext(spark, lake, when, source=ParquetSource(folders["v2"]))
+    rows = {stage: next(r.asDict() for r in jobs.active_loads(jobs.current_control(later), stage).collect()) for stage in ("bronze", "LandingToBronze", "BronzeToSilver")}
+    jobs.source_to_landing(later, rows["bronze"])
+    jobs.landing_to_bronze(later, rows["LandingToBronze"])
+    source = spark.read.parquet(f"{folders['v1']}/orders.parquet")
+    for _ in range(2):
+        fixed = repair_silver(spark, lake, "sales", "general", "orders", source, "o_orderkey", when, source_system="erp")
+        assert fixed.select(source.columns).exceptAll(source).count() == 0 and fixed.count() == source.count()
+        assert {r["o_orderkey"] for r in fixed.where("inserttimestamp >= '2024-01-02'").collect()} == set(keys)
+    assert jobs.unapplied_batches(later, rows["BronzeToSilver"]) == ["2024/01/02/0605"]
+    jobs.bronze_to_silver(later, rows["BronzeToSilver"])
+    target = spark.read.parquet(f"{folders['v2']}/orders.parquet")
+    merged = read_current(spark, lake, database, "orders").select(target.columns)
+    assert merged.exceptAll(target).count() == target.exceptAll(merged).count() == 0
+
+
+def test_report_tells_failure_of_rows_without_a_domain(spark, small_dir):
+    control = _control(spark).withColumn("domain", F.lit(None).cast("string"))
+    ctx = jobs.LoadContext(spark, Lake(fresh_dir(spark, "lake")), "2024-01-01 06:05:00", source=ParquetSource(small_dir, ["customer"]))
+    jobs.medallion_load(ctx, control=control)
+    assert [r["success"] for r in jobs.load_report(ctx).orderBy("sno").collect()] == [False, None, None, None]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stratum.lake import Lake
+from stratum.lake import Lake, read_current
 from stratum.operators.history import replay_history
 from stratum.session import fresh_dir
 from stratum.sinks.writers import landing_write
@@ -111,3 +111,30 @@ def test_late_and_split_runs_and_new_checkpoints_give_the_batch_result(spark):
     silver = spark.table("silver_s_late.orders").select("order_id", "v").collect()
     # The run that landed last was applied last.
     assert sorted(map(str, map(tuple, silver))) == sorted(map(str, [(None, "n"), (1, "a"), (2, "a")]))
+
+
+def test_run_arriving_in_two_steps_loads_whole(spark, small_dir):
+    lake = Lake(fresh_dir(spark, "lake"))
+    schema = _land(spark, small_dir, lake, RUNS[:1])
+    checkpoint, out, dedup = (fresh_dir(spark, name) for name in ("checkpoint", "out", "dedup"))
+
+    def load():
+        streams.upsert_to_silver(_stream(spark, lake, schema), lake, "s", "g", "orders", "order_id", checkpoint)
+        streams.dedup_landed(_stream(spark, lake, schema), lake, "s", "g", "orders", out, dedup)
+        return spark.read.parquet(out).count(), read_current(spark, lake, "silver_s_g", "orders").count()
+
+    before = load()
+    # The second run's files are there, but its marker is not.
+    folder = lake.landing_path("s", "g", RUNS[1], "orders")
+    rows = spark.range(1_000_000, 1_000_010).select(*(
+        F.col("id").alias(f.name) if f.name == "order_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema
+    ))
+    no_marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    rows.where("order_id < 1000005").write.option(no_marker, "false").parquet(folder)
+    assert load() == before
+    rows.where("order_id >= 1000005").write.option(no_marker, "false").mode("append").parquet(folder)
+    assert load() == before
+    # The marker comes after all files were seen.
+    rows.limit(0).write.mode("append").parquet(folder)
+    assert load() == tuple(n + 10 for n in before)
+    assert load() == tuple(n + 10 for n in before)
