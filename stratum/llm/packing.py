@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.text import small_batches, stored, text_bytes
+from stratum.llm.text import release_memory, small_batches, stored, text_bytes
 from stratum.llm.tokens import text_encoder, tokenizer_path
 from stratum.sources.tables import read_table
 
@@ -60,6 +60,9 @@ def document_pieces(
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names
                 )
+        # Most chunks are rare, so a later task gains little from them.
+        encoder.forget()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

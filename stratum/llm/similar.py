@@ -30,7 +30,7 @@ from stratum.sources.tables import read_table
 
 # Odd factors that tell an n-gram's places and its length apart.
 WEIGHTS = mix(np.arange(64, dtype=np.uint64), 5) | np.uint64(1)
-CHUNK = 4_000_000  # n-grams counted at once
+CHUNK = 2_000_000  # n-grams counted at once
 COMMON = 2**20  # n-grams known to be common, at most (12 MB)
 LONG_LIST = 32  # lists from here on are entered by position only
 FILTER_BITS = 2**26  # of the filter that selects documents to compare (8 MB)

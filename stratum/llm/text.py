@@ -98,7 +98,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 # sums, divided by the power at its start.
 BYTE_KEYS = mix(np.arange(256, dtype=np.uint64), 11) | np.uint64(1)
 BASE = 0xA0761D6478BD642F
-GROUP = 2**20  # bytes hashed together
+GROUP = 2**18  # bytes hashed together
 LONG_WORD = 256  # bytes
 
 

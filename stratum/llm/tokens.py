@@ -22,7 +22,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 MARKS = string.punctuation.replace("'", "")
-GROUP = 2**20  # bytes encoded together
+GROUP = 2**18  # bytes encoded together
 KNOWN = 1_500_000  # chunks remembered, at most (60 MB)
 
 # Byte-level vocabularies write each byte as one visible character: visible
