@@ -98,6 +98,9 @@ class Lake:
     def applied_runs_path(self, database: str, table: str) -> str:
         return f"{self.root}/state/applied_runs/{database}/{table}"
 
+    def changes_path(self, database: str, table: str) -> str:
+        return f"{self.root}/state/changes/{database}/{table}"
+
     # -- catalog names ----------------------------------------------------
     @staticmethod
     def layer_database(layer: str, domain: str, classification: str) -> str:
