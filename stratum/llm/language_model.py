@@ -7,8 +7,10 @@ The filter grows with the number of keys.  It is stored in parts of a fixed
 size, and a worker holds one of them at a time.  The probability of a word blends how often
 it follows the word before with how frequent it is.
 
-Beside it every text gets an exact unigram score.  The most frequent words are
-looked up in a table of bounded size, all others are joined with the counts.
+Beside it every text gets an exact unigram score.  A table of bounded size holds
+the exact counts of the most frequent words, all others are joined with theirs.
+The table also remembers what the filter answers for its words, so each word
+scores the same in or out of it.
 """
 
 from __future__ import annotations
@@ -122,40 +124,72 @@ def filter_part(folder: str, part: int) -> np.ndarray:
     return table
 
 
-def estimated_counts(folder: str, parts: int, grams: np.ndarray) -> np.ndarray:
-    """Counts read back from all parts of the filter, 0 for n-grams it lacks."""
-    levels = np.zeros(len(grams), np.int64)
+def stored_levels(folder: str, parts: int, grams: np.ndarray) -> np.ndarray:
+    """Levels read back from the filter, 0 for n-grams it lacks."""
+    levels = np.zeros(len(grams), np.int8)
     segments = grams.view(np.int64) % (max(parts, 1) * SEGMENTS)
     for part in range(parts):
         open_, level = np.flatnonzero(segments // SEGMENTS == part), 1
+        if not len(open_):
+            continue
         table = filter_part(folder, part)
         while len(open_):
             for probe in range(PROBES):
                 at = bit_positions(grams[open_], level, probe)
                 open_ = open_[table[segments[open_] % SEGMENTS, at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
             levels[open_], level = level, level + 1
+    return levels
+
+
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
     return np.where(levels > 1, 0.75 * 2.0**levels, levels)
 
 
-def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+def estimated_counts(folder: str, parts: int, grams: np.ndarray) -> np.ndarray:
+    """Counts read back from the filter, 0 for n-grams it lacks."""
+    return level_counts(stored_levels(folder, parts, grams))
+
+
+def frequent_words(words: DataFrame, folder: str, parts: int, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes (sorted), exact counts and filter levels of the most frequent words."""
+    known, times = most_common(words, "gram", limit)
+    if not len(known):
+        return known, times, np.zeros(0, np.int8)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels = stored_levels(folder, parts, batch.column("gram").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch.column("gram"), pa.array(levels)], ["gram", "level"])
+
+    # Each part of the filter is read by one task.
+    part = F.floor(F.pmod("gram", F.lit(parts * SEGMENTS)) / SEGMENTS)
+    same = words.where(F.col("n") >= int(times.min())).select("gram").repartition(part).sortWithinPartitions(part)
+    answers = same.mapInArrow(ask, "gram long, level tinyint").toArrow()
+    order = np.argsort(answers["gram"].to_numpy().view(np.uint64))
+    return known, times, answers["level"].to_numpy()[order]
+
+
+def language_scores(docs: DataFrame, training: DataFrame, frequent: int = KNOWN) -> DataFrame:
     """Exact unigram and blended bigram log10 probabilities of whole texts.
 
     Returns ``doc_id``, ``n_tokens`` (with the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` and ``score``.  Null and empty
     texts consist of their end; repeated rows are each scored.  With no
-    training texts every token counts as unseen.
+    training texts every token counts as unseen.  ``frequent`` bounds the table of
+    frequent words; it sets the speed, not the scores.
     """
     spark = docs.sparkSession
     counts = ngram_counts(training)
     words = counts.where("size = 1").select("gram", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm = total + 0.5 * (kinds + 1)
-    shared = spark.sparkContext.broadcast(most_common(words, "gram", KNOWN))
     folder, parts = build_filter(counts)
+    shared = spark.sparkContext.broadcast(frequent_words(words, folder, parts, frequent))
     block = min(BLOCK * max(parts, 1), CHUNK)  # so that parts are read less often
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = shared.value
+        known, times, levels = shared.value
         row = TaskContext.get().partitionId() << 40
 
         def scored(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
@@ -164,11 +198,12 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             found = np.zeros(len(grams), bool)
             count = np.zeros(len(grams))
+            exact = np.zeros(len(grams))
             if len(known):
                 at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 found = known[at] == grams
-                count = np.where(found, times[at], 0.0)
-            exact = np.where(found, np.log10(count + 0.5), 0.0)
+                exact[found] = np.log10(times[at[found]] + 0.5)
+                count[found] = level_counts(levels[at[found]])
             asked = estimated_counts(folder, parts, np.concatenate([grams[~found], word_pairs(grams)]))
             count[~found], pairs = np.split(asked, [len(grams) - np.count_nonzero(found)])
             chance = (count + 0.5) / norm

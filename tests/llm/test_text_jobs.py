@@ -178,6 +178,16 @@ def test_language_model_keeps_rare_ngrams_however_many(spark):
     assert abs(language_model.language_scores(once, once).first()["score"] - want) < 1e-9
 
 
+def test_language_scores_do_not_depend_on_the_table_of_frequent_words(odd, small_dir, spark):
+    prose = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    for texts in (odd.select("doc_id", "text"), prose):
+        scores = [
+            sorted(tuple(r) for r in language_model.language_scores(texts.where("doc_id is not null"), texts, some).collect())
+            for some in (0, 40, language_model.KNOWN)
+        ]
+        assert np.allclose(scores[0], scores[1], rtol=1e-12) and np.allclose(scores[0], scores[2], rtol=1e-12)
+
+
 def test_secrets_are_found_placed_and_masked(spark, odd, empty):
     key = "q7Rt2LmX9vBz4KpW8sYd3HnC"
     text = f"é password = \"hunter22\" secret=token: abc {'0f' * 14} id {key} x AKIA{'Z9' * 9} 12345678901234567890123"
