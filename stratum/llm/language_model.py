@@ -36,7 +36,8 @@ FILTER_BITS = 2**28  # of a part of the Bloom filter (32 MB)
 PART_KEYS = FILTER_BITS // 8  # in a part, about
 PROBES = 3
 SEGMENTS = 256  # of a part, built apart
-BLOCK = 100_000  # tokens scored at once for each part of the filter
+BLOCK = 250_000  # tokens scored at once for each part of the filter
+SLICE = 2**15  # n-grams looked up together, few enough for the processor's cache
 BLEND = 0.6  # weight of the word pair
 
 
@@ -80,7 +81,7 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
 
 def bit_positions(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
     """The bit, within its segment, that a probe reads for each n-gram at a level."""
-    return (mix(grams, level * PROBES + probe) % np.uint64(FILTER_BITS // SEGMENTS)).astype(np.int64)
+    return (mix(grams, level * PROBES + probe) & np.uint64(FILTER_BITS // SEGMENTS - 1)).view(np.int64)
 
 
 def build_filter(counts: DataFrame, part_keys: int = PART_KEYS) -> tuple[str, int]:
@@ -129,15 +130,19 @@ def stored_levels(folder: str, parts: int, grams: np.ndarray) -> np.ndarray:
     levels = np.zeros(len(grams), np.int8)
     segments = grams.view(np.int64) % (max(parts, 1) * SEGMENTS)
     for part in range(parts):
-        open_, level = np.flatnonzero(segments // SEGMENTS == part), 1
-        if not len(open_):
+        inside = np.flatnonzero(segments // SEGMENTS == part)
+        if not len(inside):
             continue
         table = filter_part(folder, part)
-        while len(open_):
-            for probe in range(PROBES):
-                at = bit_positions(grams[open_], level, probe)
-                open_ = open_[table[segments[open_] % SEGMENTS, at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
-            levels[open_], level = level, level + 1
+        for start in range(0, len(inside), SLICE):
+            open_, level = inside[start : start + SLICE], 1
+            asked, rows = grams[open_], segments[open_] % SEGMENTS
+            while len(open_):
+                for probe in range(PROBES):
+                    at = bit_positions(asked, level, probe)
+                    there = table[rows, at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+                    open_, asked, rows = open_[there], asked[there], rows[there]
+                levels[open_], level = level, level + 1
     return levels
 
 
