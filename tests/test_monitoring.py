@@ -12,7 +12,7 @@ from stratum.operators.audit import AUDIT_SCHEMA
 from stratum.operators.bursts import change_bursts
 from stratum.operators.groups import linked_groups
 from stratum.operators.medians import exact_medians
-from stratum.operators.names import duplicate_groups
+from stratum.operators.names import duplicate_groups, name_keys, similar_names
 from stratum.plans.order_times import ORDER_CYCLE_TIMES_SQL, order_cycle_times, status_changes
 from stratum.session import fresh_dir
 from stratum.streaming import monitoring
@@ -177,3 +177,19 @@ def test_duplicate_names_equal_all_pairs(spark):
     assert {r["id"]: r["root"] for r in got} == expected
     sizes = [*expected.values()]
     assert all(r["group_size"] == sizes.count(r["root"]) for r in got)
+
+
+def test_names_of_common_pieces_meet_few_others(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice(["kor", "lo", "sten", "mi", "gal", "ru"]) for _ in range(6)) for _ in range(2400)]
+    names = sorted({*words, *(word[:-1] for word in words[:200])})
+    sets = [frozenset(name[i : i + 3] for i in range(len(name) - 2)) for name in names]
+    table = spark.createDataFrame([(n, sorted(pieces)) for n, pieces in enumerate(sets)], "node long, pieces array<string>")
+    got = [tuple(r) for r in similar_names(table).collect()]
+    assert len(got) == len(set(got)) and set(got) == {
+        (a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    # Single pieces are in hundreds of these names; what names meet under is not.
+    per_key = [r["count"] for r in name_keys(table, 80).groupBy("key").count().collect()]
+    assert max(per_key) <= 200
