@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.functions.expressions import canonical_layer, canonical_table, none_null, stamp_to_time
-from stratum.lake import Lake, path_exists, read_current, version_dirs, write_version
+from stratum.lake import Lake, list_dirs, path_exists, read_current, version_dirs, write_version
 from stratum.operators.bursts import change_bursts
 from stratum.streaming.landed import RUN, batch_tag
 
@@ -26,36 +26,47 @@ def track_bursts(
 ) -> StreamingQuery:
     """Keep a table of change bursts (see :func:`change_bursts`) current as runs arrive.
 
-    The changes seen so far are kept in the lake.  Each micro-batch adds its own
-    and works out anew the bursts of the owners it touches, so a row may come
-    however late: bursts that it extends or joins are replaced.  A repeated
-    micro-batch changes nothing.
+    The changes seen so far are kept in the lake; each micro-batch only adds its own.
+    Once the stream has caught up, the bursts of the owners touched since the last
+    version are worked out anew, so a row may come however late: bursts that it
+    extends or joins are replaced.  The history is thus read once per call, however
+    many micro-batches there were.  What a stopped call has stored but not yet
+    worked into the table is taken up by the next one.
     """
     spark = stream.sparkSession
     seen = lake.changes_path(database, table)
+    schema = stream.select(owner, item, at).schema
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, checkpoint_path, batch_id)
-        if _published(lake, database, table, spark, tag):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = f"{seen}/batch={batch_tag(spark, checkpoint_path, batch_id)}"
+        if path_exists(spark, f"{arrived}/_SUCCESS"):
             return
-        arrived = f"{seen}/batch={tag}"
         # What a stopped attempt has written stays; repeated changes count once.
         batch.where(none_null([owner, item, at])).select(owner, item, at).distinct().write.mode("append").parquet(arrived)
-        changes = spark.read.schema(batch.select(owner, item, at).schema).parquet(seen)
-        touched = spark.read.parquet(arrived).select(owner).distinct()
-        bursts = change_bursts(changes.join(touched, owner, "left_semi"), owner, item, at)
-        current = read_current(spark, lake, database, table)
-        if current is not None:
-            bursts = current.join(touched, owner, "left_anti").unionByName(bursts)
-        write_version(spark, lake, database, table, bursts, tag=tag)
 
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+    stored = [name.partition("=")[2] for name in list_dirs(spark, seen)]
+    newest = max((tag for tag in stored if tag.endswith(query.id)), default="")
+    base = lake.versions_path(database, table)
+    done = max((
+        name.split("-", 1)[1] for name in version_dirs(spark, lake, database, table)
+        if name.endswith(query.id) and path_exists(spark, f"{base}/{name}/_SUCCESS")
+    ), default="")
+    if newest > done:
+        changes = spark.read.schema(schema).parquet(seen)
+        touched = changes.where(F.col("batch").endswith(query.id) & (F.col("batch") > done)).select(owner).distinct()
+        bursts = change_bursts(changes.join(touched, owner, "left_semi"), owner, item, at)
+        current = read_current(spark, lake, database, table)
+        if current is not None:
+            bursts = current.join(touched, owner, "left_anti").unionByName(bursts)
+        write_version(spark, lake, database, table, bursts, tag=newest)
     return query
 
 

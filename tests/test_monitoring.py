@@ -7,7 +7,9 @@ import itertools
 import random
 import statistics
 
-from stratum.lake import Lake, read_current
+import pytest
+
+from stratum.lake import Lake, read_current, version_dirs
 from stratum.operators.audit import AUDIT_SCHEMA
 from stratum.operators.bursts import change_bursts
 from stratum.operators.groups import linked_groups
@@ -72,6 +74,33 @@ def test_late_rows_replace_bursts_across_restarts(spark):
     assert {tuple(r) for r in got} == _bursts(rows) and len(got) == len(_bursts(rows))
 
 
+def test_bursts_are_worked_out_once_per_call_and_after_a_failure(spark, monkeypatch):
+    rows = _changes(8)
+    lake, folder, checkpoint = (fresh_dir(spark, name) for name in ("lake", "landed", "checkpoint"))
+
+    def track() -> None:
+        stream = spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", "1").parquet(folder)
+        monitoring.track_bursts(
+            stream, Lake(lake), "m", "bursts", "customer_id", "order_id", "updated_at", checkpoint)
+
+    def fail(*args, **kwargs):
+        raise OSError("the table cannot be written")
+
+    for n in range(3):
+        spark.createDataFrame(rows[n * 100 : n * 100 + 100], CHANGES).coalesce(1).write.mode("append").parquet(folder)
+    track()
+    assert len(version_dirs(spark, Lake(lake), "m", "bursts")) == 1
+    spark.createDataFrame(rows[300:], CHANGES).coalesce(1).write.mode("append").parquet(folder)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(monitoring, "write_version", fail)
+        track()
+    track()
+    track()
+    assert len(version_dirs(spark, Lake(lake), "m", "bursts")) == 2
+    got = read_current(spark, Lake(lake), "m", "bursts").collect()
+    assert sorted(tuple(r) for r in got) == sorted(_bursts(rows))
+
+
 def _logged(spark, when: dt.datetime, table: str = "orders", layer: str = "bronze", success: bool | None = True):
     row = {"table_name": table, "Layer": layer, "timestamp": when, "success": success}
     return spark.createDataFrame([tuple(row.get(name) for name in AUDIT_SCHEMA.names)], AUDIT_SCHEMA)
