@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.functions.expressions import canonical_layer, canonical_table, none_null, stamp_to_time
-from stratum.lake import Lake, list_dirs, path_exists, read_current, version_dirs, write_version
+from stratum.lake import Lake, path_exists, read_current, version_dirs, write_version
 from stratum.operators.bursts import change_bursts
-from stratum.streaming.landed import RUN, batch_tag
+from stratum.streaming.landed import RUN, batch_tag, pending_batches
 
 
 def _published(lake: Lake, database: str, table: str, spark, tag: str) -> bool:
@@ -52,21 +52,15 @@ def track_bursts(
     )
     query.awaitTermination()
 
-    stored = [name.partition("=")[2] for name in list_dirs(spark, seen)]
-    newest = max((tag for tag in stored if tag.endswith(query.id)), default="")
-    base = lake.versions_path(database, table)
-    done = max((
-        name.split("-", 1)[1] for name in version_dirs(spark, lake, database, table)
-        if name.endswith(query.id) and path_exists(spark, f"{base}/{name}/_SUCCESS")
-    ), default="")
-    if newest > done:
+    pending = pending_batches(spark, lake, database, table, query.id)
+    if pending:
         changes = spark.read.schema(schema).parquet(seen)
-        touched = changes.where(F.col("batch").endswith(query.id) & (F.col("batch") > done)).select(owner).distinct()
+        touched = changes.where(F.col("batch").endswith(query.id) & (F.col("batch") >= pending[0])).select(owner).distinct()
         bursts = change_bursts(changes.join(touched, owner, "left_semi"), owner, item, at)
         current = read_current(spark, lake, database, table)
         if current is not None:
             bursts = current.join(touched, owner, "left_anti").unionByName(bursts)
-        write_version(spark, lake, database, table, bursts, tag=newest)
+        write_version(spark, lake, database, table, bursts, tag=pending[-1])
     return query
 
 

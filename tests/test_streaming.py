@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from stratum.lake import Lake, read_current
+from stratum.lake import Lake, read_current, write_version
 from stratum.operators.history import replay_history
 from stratum.session import fresh_dir
 from stratum.sinks.writers import landing_write
@@ -91,6 +92,32 @@ def test_daily_change_counts_equal_batch_counts_when_nothing_is_late(spark, smal
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_daily_change_counts_are_worked_out_once_per_call_without_broadcasts(spark, monkeypatch):
+    lake, folder, checkpoint = Lake(fresh_dir(spark, "lake")), fresh_dir(spark, "landed"), fresh_dir(spark, "checkpoint")
+    plans = []
+
+    def write(spark, lake, database, table, df, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_version(spark, lake, database, table, df, **options)
+
+    def count(days: list[int]) -> dict:
+        for day in days:
+            row = [(day, dt.datetime(2024, 1, day, 12))]
+            spark.createDataFrame(row, "order_id int, updated_at timestamp_ntz").coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema("order_id int, updated_at timestamp_ntz").option("maxFilesPerTrigger", "1").parquet(folder)
+        streams.daily_change_counts(stream, lake, "monitoring", "few_changes", checkpoint, lateness="30 days")
+        return {r["change_date"].day: r["changes"] for r in read_current(spark, lake, "monitoring", "few_changes").collect()}
+
+    monkeypatch.setattr(streams, "write_version", write)
+    assert count([1, 2, 1, 3]) == {1: 2, 2: 1, 3: 1}
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(streams, "write_version", lambda *args, **options: (_ for _ in ()).throw(OSError("made up")))
+        count([3])
+    assert count([1, 4]) == {1: 3, 2: 1, 3: 2, 4: 1}
+    assert count([]) == {1: 3, 2: 1, 3: 2, 4: 1}
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_late_and_split_runs_and_new_checkpoints_give_the_batch_result(spark):
     lake = Lake(fresh_dir(spark, "lake"))
     out, checkpoint = fresh_dir(spark, "out"), fresh_dir(spark, "checkpoint")
