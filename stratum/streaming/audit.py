@@ -15,7 +15,10 @@ from stratum.streaming.landed import batch_tag
 def audit_stream(
     spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_trigger=None
 ) -> DataFrame:
-    """Audit-log files arriving in ``folder`` (matching ``file_pattern``) as a stream."""
+    """Audit-log files arriving in ``folder`` (matching ``file_pattern``) as a stream.
+
+    ``folder`` may be a glob, which also finds a log that is a single file.
+    """
     reader = spark.readStream.schema(AUDIT_SCHEMA).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.functions.expressions import canonical_layer, canonical_table, none_null, stamp_to_time
-from stratum.lake import Lake, path_exists, read_current, version_dirs, write_version
+from stratum.lake import Lake, path_exists, read_current, write_version
 from stratum.operators.bursts import change_bursts
-from stratum.streaming.landed import RUN, batch_tag, pending_batches
-
-
-def _published(lake: Lake, database: str, table: str, spark, tag: str) -> bool:
-    """Whether a micro-batch has written its version of the table already."""
-    base = lake.versions_path(database, table)
-    return any(
-        name.endswith(tag) and path_exists(spark, f"{base}/{name}/_SUCCESS")
-        for name in version_dirs(spark, lake, database, table)
-    )
+from stratum.streaming.landed import RUN, batch_tag, pending_batches, store_batches
 
 
 def track_bursts(
@@ -77,13 +68,23 @@ def unlogged_runs(seen: DataFrame) -> DataFrame:
         RUN, stamp_to_time(F.col(RUN)).alias("run_time"), F.col("n").alias("landed_rows")
     )
     due = runs.where(F.col("run_time") + day <= F.lit(newest).cast("timestamp_ntz"))
-    # A load within a day of its run falls on the run's date or on the next.
-    dates = F.sequence(F.to_date("run_time"), F.date_add(F.to_date("run_time"), 1))
-    loads = seen.where(F.col("loaded_at").isNotNull()).select("loaded_at", F.to_date("loaded_at").alias("date"))
-    logged = due.select(RUN, "run_time", F.explode(dates).alias("date")).join(loads, "date").where(
-        (F.col("loaded_at") >= F.col("run_time")) & (F.col("loaded_at") < F.col("run_time") + day)
+    # A load within a day of its run falls on the run's date, not before the run, or on
+    # the next, less than a day after it: the last and the first load of a date tell.
+    date = Window.partitionBy("date")
+    loads = seen.where(F.col("loaded_at").isNotNull()).groupBy(F.to_date("loaded_at").alias("date")).agg(
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+    )
+    dates = F.explode(F.sequence(F.to_date("run_time"), F.date_add(F.to_date("run_time"), 1))).alias("date")
+    in_time = F.when(F.to_date("run_time") == F.col("date"), F.max("last").over(date) >= F.col("run_time")).otherwise(
+        F.min("first").over(date) < F.col("run_time") + day
+    )
+    return (
+        due.select("*", dates).unionByName(loads, allowMissingColumns=True)
+        .withColumn("logged", F.coalesce(in_time, F.lit(False)))
+        .where(F.col(RUN).isNotNull())
+        .groupBy(*due.columns).agg(F.max("logged").alias("logged"))
+        .where(~F.col("logged")).drop("logged")
     )
-    return due.join(logged.select(RUN).distinct(), RUN, "left_anti")
 
 
 def track_unlogged_runs(
@@ -94,7 +95,8 @@ def track_unlogged_runs(
     A load that dies between writing its data and logging it leaves such a run.
     Either stream may be ahead, and rows may come in any order: the state holds one
     row per run and one per logged load of the table, and is never dropped, so no
-    row comes too late.  It lives in the checkpoint and survives restarts.
+    row comes too late.  It lives in the checkpoint and survives restarts.  The report
+    is worked out once per call, when both streams have caught up.
     """
     spark = landed.sparkSession
     is_load = (
@@ -112,23 +114,12 @@ def track_unlogged_runs(
         F.count(F.lit(1)).alias("n"), F.max("at").alias("newest")
     )
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, checkpoint_path, batch_id)
-        if _published(lake, database, table, spark, tag):
-            return
-        # The report reads the state several times; it is taken from the store once.
-        state.persist()
-        try:
-            write_version(spark, lake, database, table, unlogged_runs(state), tag=tag)
-        finally:
-            state.unpersist()
-
-    query = (
-        seen.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Each micro-batch stores the whole state, so the report needs the newest only.
+    query = store_batches(seen, lake, database, table, checkpoint_path, "complete")
+    pending = pending_batches(spark, lake, database, table, query.id)
+    if pending:
+        newest = f"{lake.changes_path(database, table)}/batch={pending[-1]}"
+        # A stopped attempt may have left some rows twice.
+        state = spark.read.schema(seen.schema).parquet(newest).distinct()
+        write_version(spark, lake, database, table, unlogged_runs(state), tag=pending[-1])
     return query

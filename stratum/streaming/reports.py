@@ -18,7 +18,7 @@ def streaming_audit_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(fresh_dir(spark, "lake"))
     checkpoint = fresh_dir(spark, "checkpoint")
     for _ in range(2):
-        stream = audit_stream(spark, tables_dir, "ingestion_log.parquet")
+        stream = audit_stream(spark, f"{tables_dir}/ingestion_log.parquet*")
         track_failures(stream, lake, "monitoring", "audit_failures", checkpoint)
     current = read_current(spark, lake, "monitoring", "audit_failures")
     if current is None:

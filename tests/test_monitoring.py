@@ -9,7 +9,7 @@ import statistics
 
 import pytest
 
-from stratum.lake import Lake, read_current, version_dirs
+from stratum.lake import Lake, read_current, version_dirs, write_version
 from stratum.operators.audit import AUDIT_SCHEMA
 from stratum.operators.bursts import change_bursts
 from stratum.operators.groups import linked_groups
@@ -134,6 +134,28 @@ def test_unlogged_runs_do_not_depend_on_which_stream_is_ahead(spark):
         assert got == {(runs[d], at[d], d) for d in (2, 4, 5)}, order
 
 
+def test_unlogged_runs_are_reported_once_per_call_without_broadcasts(spark, monkeypatch):
+    lake, runs_dir, log_dir, checkpoint = (fresh_dir(spark, n) for n in ("lake", "landed", "log", "checkpoint"))
+    plans = []
+
+    def write(spark, lake, database, table, df, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_version(spark, lake, database, table, df, **options)
+
+    monkeypatch.setattr(monitoring, "write_version", write)
+    _logged(spark, START + 9 * DAY, "customers").write.parquet(log_dir)
+    for days in ([1, 2, 3], [2, 4], []):
+        for day in days:
+            rows = [(f"2024/01/0{day}/0605", 1, day, START)]
+            spark.createDataFrame(rows, CHANGES).coalesce(1).write.mode("append").parquet(runs_dir)
+        monitoring.track_unlogged_runs(
+            spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", "1").parquet(runs_dir),
+            spark.readStream.schema(AUDIT_SCHEMA).parquet(log_dir), "orders", Lake(lake), "m", "few_unlogged", checkpoint)
+    got = {r["run_stamp"]: r["landed_rows"] for r in read_current(spark, Lake(lake), "m", "few_unlogged").collect()}
+    assert got == {f"2024/01/0{day}/0605": rows for day, rows in ((1, 1), (2, 2), (3, 1), (4, 1))}
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_medians_equal_the_sorted_ones(spark):
     rng = random.Random(4)
     rows = [(rng.choice(["a", "b", None]), rng.choice([5, 7, rng.randint(-50, 500)])) for _ in range(301)]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.lake import Lake, read_current, write_version
+from stratum.lake import Lake, glob_paths, read_current, write_version
+from stratum.operators.audit import AUDIT_SCHEMA
 from stratum.operators.history import replay_history
 from stratum.session import fresh_dir
 from stratum.sinks.writers import landing_write
@@ -75,6 +77,19 @@ def test_audit_failure_counts_survive_a_restart(spark, small_dir):
     )
 
 
+def test_a_log_may_be_one_file_or_a_folder_of_files(spark):
+    rows = [tuple({"table_name": name, "Layer": "bronze", "timestamp": RUNS[0], "success": False}.get(c) for c in AUDIT_SCHEMA.names)
+            for name in ("a", "a", "b")]
+    log, folder, single = spark.createDataFrame(rows, AUDIT_SCHEMA), fresh_dir(spark, "tables"), fresh_dir(spark, "tables")
+    log.repartition(3).write.parquet(f"{folder}/ingestion_log.parquet")
+    log.coalesce(1).write.parquet(f"{single}/written")
+    written = glob_paths(spark, f"{single}/written/*.parquet")[0].removeprefix("file:")
+    shutil.copy(written, f"{single.removeprefix('file:')}/ingestion_log.parquet")
+    for tables in (folder, single):
+        got = {r["table_name"]: r["failures"] for r in streaming_audit_failures(spark, tables).collect()}
+        assert got == {"a": 2, "b": 1}
+
+
 def test_daily_change_counts_equal_batch_counts_when_nothing_is_late(spark, small_dir):
     lake = Lake(fresh_dir(spark, "lake"))
     schema = _land(spark, small_dir, lake, RUNS)
