@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.operators.history import repaired_rows
 from stratum.operators.merge import KeyConflictError
@@ -82,9 +83,9 @@ def test_repairing_again_changes_nothing(spark):
         columns,
     )
     source = spark.createDataFrame([(1, "paid"), (2, None), (3, "paid"), (4, "new")], "order_id long, status string")
-    first = repaired_rows(silver, source, "run_stamp", "order_id", "r5")
+    first = repaired_rows(silver, source, "order_id", {"run_stamp": F.lit("r5")})
     assert {r["order_id"]: (r["run_stamp"], r["change"]) for r in first.collect()} == {
         1: ("r5", "updated"), 2: ("r2", "kept"), 3: ("r5", "updated"), 4: ("r5", "inserted"),
     }
-    again = repaired_rows(first.drop("change"), source, "run_stamp", "order_id", "r6")
+    again = repaired_rows(first.drop("change"), source, "order_id", {"run_stamp": F.lit("r6")})
     assert {r["change"] for r in again.collect()} == {"kept"}
