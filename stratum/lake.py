@@ -35,6 +35,9 @@ from stratum.functions.expressions import stamp_of
 
 _VERSION_WIDTH = 8
 
+# Each layer keeps whole tables, so their files are packed tighter than by default.
+COMPRESSION = "zstd"
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -183,7 +186,7 @@ def write_version(
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression=COMPRESSION)
     register_view(spark, database, table, path)
     return path
 
@@ -213,8 +216,11 @@ def register_all(spark: SparkSession, lake: Lake) -> list[str]:
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with ``schema`` (the target of a first load)."""
-    return spark.createDataFrame([], schema)
+    """An empty DataFrame with ``schema`` (the target of a first load).
+
+    The limit tells Spark that it is empty, so joins with it are left out.
+    """
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def stamp_from_path(path_column: str, table: str) -> F.Column:

@@ -16,24 +16,27 @@ Plan shape: the batch keys are reduced to distinct keys, the target's key
 column is semi-joined to them and counted per key (partial aggregation
 first, so a hot key costs one row per map task), the batch is joined to that
 copy table, and each matched batch row is repeated once per target copy.
-Unmatched target rows come from an anti-join.  No side is forced into a
-broadcast: when the batch key set measures small, adaptive execution
-broadcasts it, the target is filtered where it is scanned and only matched
-keys are shuffled; otherwise both sides shuffle on the key and skewed
-partitions are split.
+Unmatched target rows come from an anti-join.  Only target rows that may match
+take part in the joins: a filter with one bit per batch key, of bounded size
+(:func:`key_filter`), is broadcast and tells the others where they are scanned,
+so they are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import any_null, none_null, parse_key_list
 from stratum.operators.quality import expand_counts
 
 
+# 64-bit words of a key filter at most: 32 MB with their numbers.
+FILTER_WORDS = 1 << 21
+
+
 class KeyConflictError(RuntimeError):
     """A batch holds one key in several different rows, so a merge is ambiguous."""
 
@@ -110,12 +113,51 @@ def assert_no_conflicts(
         )
 
 
+def _filter_bit(key_hash: Column) -> tuple[Column, Column]:
+    """The word of a key filter that a hash belongs to, and its bit there."""
+    place = F.pmod(key_hash, F.lit(64 * FILTER_WORDS).cast("long"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    return F.shiftright(place, 6), bit
+
+
+def key_filter(rows: DataFrame, keys: list[str], repeated: bool = False) -> DataFrame:
+    """Words of bits in which the bit of every key of ``rows`` is set.
+
+    With ``repeated`` only keys of two or more rows count.  Keys may share a bit,
+    so a set bit means "perhaps"; more keys make that less telling, not the filter
+    larger.
+    """
+    hashes = rows.select(F.xxhash64(*keys).alias("_hash"))
+    if repeated:
+        hashes = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    word, bit = _filter_bit(F.col("_hash"))
+    return hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def split_by_filter(rows: DataFrame, bits: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is surely not in a key filter, and rows whose key may be."""
+    word, bit = _filter_bit(F.xxhash64(*keys))
+    placed = rows.withColumns({"_row_word": word, "_row_bit": bit})
+    found = (F.col("_row_word") == F.col("_word")) & (F.col("_row_bit").bitwiseAND(F.col("_bits")) != 0)
+    absent, perhaps = (placed.join(F.broadcast(bits), found, how) for how in ("left_anti", "left_semi"))
+    return absent.drop("_row_word", "_row_bit"), perhaps.drop("_row_word", "_row_bit")
+
+
+def _split_target(target: DataFrame, source: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Target rows that match no batch row for sure, and those that may."""
+    types = [[field.dataType for field in df.select(*keys).schema] for df in (target, source)]
+    if types[0] != types[1]:
+        # Equal keys of different types have different hashes.
+        return target.limit(0), target
+    return split_by_filter(target, key_filter(source.where(none_null(keys)), keys), keys)
+
+
 def target_copies(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target copies per key, for the non-NULL keys the batch holds only."""
     batch_keys = source.select(*keys).where(none_null(keys)).distinct()
+    _, perhaps = _split_target(target.select(*keys), source, keys)
     return (
-        target.select(*keys)
-        .join(batch_keys, keys, "left_semi")
+        perhaps.join(batch_keys, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
@@ -132,27 +174,34 @@ def upsert(
     target: DataFrame,
     source: DataFrame,
     keys: str | Sequence[str],
+    repeated_keys: bool = True,
 ) -> DataFrame:
     """The target after merging the batch into it (see module rules).
 
     Conflicts are not checked here; call :func:`assert_no_conflicts` first.
     Counts come from :func:`merge_counts`, which reads only key columns.
+    With ``repeated_keys=False`` the target holds no key of the batch more than
+    once (:func:`merge_summary` tells), so its copies need no counting.
     """
     keys = key_columns(keys)
     _check_columns(target, source, keys)
     columns = target.columns
     source = source.select(*columns)
     keyed, unkeyed = source.where(none_null(keys)), source.where(any_null(keys))
-    matched = _match_batch(target, keyed, keys)
-    applied = expand_counts(
-        matched.select(*columns, F.coalesce(F.col("_copies"), F.lit(1)).alias("_copies")),
-        "_copies",
-    )
+    applied = keyed
+    if repeated_keys:
+        matched = _match_batch(target, keyed, keys)
+        applied = expand_counts(
+            matched.select(*columns, F.coalesce(F.col("_copies"), F.lit(1)).alias("_copies")),
+            "_copies",
+        )
     # Rows with a NULL key never match; kept out of the joins they can't pile
     # up in one partition.
-    untouched = target.where(none_null(keys)).join(keyed.select(*keys), keys, "left_anti")
+    absent, perhaps = _split_target(target.where(none_null(keys)), source, keys)
+    untouched = perhaps.join(keyed.select(*keys), keys, "left_anti")
     return (
         untouched.select(*columns)
+        .unionByName(absent)
         .unionByName(target.where(any_null(keys)))
         .unionByName(applied)
         .unionByName(unkeyed)
@@ -217,31 +266,33 @@ def split_conflicting_rows(
 
 
 def merge_summary(
-    target: DataFrame, source: DataFrame, keys: str | Sequence[str]
+    target: DataFrame, source: DataFrame, keys: str | Sequence[str], target_repeats: bool = False
 ) -> DataFrame:
-    """One row: merge counts and the number of ambiguous keys, in one pass.
+    """One row: merge counts and the number of ambiguous keys.
 
     Batch keys are counted once per key and joined to the target's per-key
     copy counts (both sides aggregated first, so the join is one-to-one).
     ``conflicting_keys`` counts non-NULL batch keys held by two or more batch
     rows that also occur in the target -- a merge must not run if it is
-    above zero.
+    above zero.  With ``target_repeats`` a last column, ``repeated_target_keys``,
+    counts the batch keys that the target holds more than once.
     """
     keys = key_columns(keys)
-    per_key = (
+    matched = (
         source.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .join(target_copies(target, source, keys), keys, "left")
+        .join(target_copies(target, source, keys), keys)
+        .agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("Records_updated"),
+            F.count_if(F.col("_rows") > 1).alias("conflicting_keys"),
+            F.count_if(F.col("_copies") > 1).alias("repeated_target_keys"),
+        )
     )
-    matched = F.col("_copies").isNotNull()
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("Total_row_count"),
-        F.coalesce(F.sum(F.when(~matched, F.col("_rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("Records_inserted"),
-        F.coalesce(F.sum(F.when(matched, F.col("_rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("Records_updated"),
+    return source.agg(F.count(F.lit(1)).alias("Total_row_count")).crossJoin(matched).select(
+        "Total_row_count",
+        (F.col("Total_row_count") - F.col("Records_updated")).alias("Records_inserted"),
+        "Records_updated",
         F.lit(0).cast("bigint").alias("Records_deleted"),
-        F.count_if(matched & (F.col("_rows") > 1)).alias("conflicting_keys"),
+        "conflicting_keys",
+        *(["repeated_target_keys"] if target_repeats else []),
     )

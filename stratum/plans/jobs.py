@@ -62,7 +62,9 @@ from stratum.operators.merge import (
     KeyConflictError,
     SchemaDriftError,
     flag_conflicting_rows,
+    key_filter,
     merge_summary,
+    split_by_filter,
     upsert,
 )
 from stratum.operators.watermark import is_incremental, watermark_filter
@@ -421,11 +423,18 @@ def _mark_applied(ctx: LoadContext, row: Mapping, stamp: str, counts: dict) -> N
 
 
 def _set_ambiguous_aside(ctx: LoadContext, row: Mapping, batch: DataFrame, keys: list[str], run_time) -> DataFrame:
-    """The batch without rows whose key one landed run holds in different rows."""
+    """The batch without rows whose key one landed run holds in different rows.
+
+    Exact repeats are left once.  Only rows that may share their key are compared
+    with each other; the others are not shuffled.
+    """
     place = row["domain"], row["classification"], row["table_name"]
     has_runs = "run_stamp" in batch.columns
-    flagged = flag_conflicting_rows(batch, [*keys, "run_stamp"] if has_runs else keys)
+    keys = [*keys, "run_stamp"] if has_runs else keys
     folder = ctx.lake.snapshot_path("quarantine_silver", *place, run_time)
+    key_filter(batch, keys, repeated=True).write.mode("overwrite").parquet(f"{folder}/repeated_keys")
+    alone, shared = split_by_filter(batch, ctx.spark.read.parquet(f"{folder}/repeated_keys"), keys)
+    flagged = flag_conflicting_rows(shared, keys)
     # Written once; both parts are read from there.
     flagged.write.mode("overwrite").parquet(f"{folder}/flagged")
     flagged = ctx.spark.read.parquet(f"{folder}/flagged")
@@ -433,7 +442,7 @@ def _set_ambiguous_aside(ctx: LoadContext, row: Mapping, batch: DataFrame, keys:
     held.write.mode("overwrite").parquet(f"{folder}/rows")
     named = held if has_runs else held.withColumn("run_stamp", F.lit(stamp_of(run_time)))
     _log_quarantine(ctx, row, "silver", run_time, named.withColumn("reasons", F.array(F.lit("ambiguous_key"))))
-    return flagged.where("not _ambiguous").drop("_ambiguous")
+    return alone.unionByName(flagged.where("not _ambiguous").drop("_ambiguous"))
 
 
 def _apply_batch(ctx: LoadContext, row: Mapping, batch: DataFrame, run_time, conflicts: str) -> dict:
@@ -441,13 +450,12 @@ def _apply_batch(ctx: LoadContext, row: Mapping, batch: DataFrame, run_time, con
     spark, lake = ctx.spark, ctx.lake
     domain, classification, table = row["domain"], row["classification"], row["table_name"]
     database = lake.layer_database("silver", domain, classification)
-    snapshot = lake.snapshot_path("silver", domain, classification, table, run_time)
     columns = [c for c in batch.columns if c != "run_stamp"]
     if not is_incremental(row["merge_strategy"]):
         observation = Observation(f"silver_{table}")
         replaced = batch.select(*columns).observe(observation, F.count(F.lit(1)).alias("rows"))
         path = write_version(spark, lake, database, table, replaced, run_time=run_time)
-        spark.read.parquet(path).write.mode("overwrite").parquet(snapshot)
+        snapshot_write(spark.read.parquet(path), lake, "silver", domain, classification, table, run_time)
         return _counts(int(observation.get["rows"]))
     keys = parse_key_list(row["merge_key"])
     target_path = current_version_path(spark, lake, database, table)
@@ -466,9 +474,9 @@ def _apply_batch(ctx: LoadContext, row: Mapping, batch: DataFrame, run_time, con
         batch = replay_history(batch, "run_stamp", keys)
     # The applied rows are written once, as the batch's silver snapshot, and
     # read back for the conflict check, the counts and the merge.
-    batch.select(*columns).write.mode("overwrite").parquet(snapshot)
+    snapshot = snapshot_write(batch.select(*columns), lake, "silver", domain, classification, table, run_time)
     data = spark.read.parquet(snapshot)
-    counted = merge_summary(target, data, keys).collect()[0]
+    counted = merge_summary(target, data, keys, target_repeats=True).collect()[0]
     if counted["conflicting_keys"]:
         raise KeyConflictError(
             f"{counted['conflicting_keys']} keys occur in several batch rows "
@@ -479,7 +487,8 @@ def _apply_batch(ctx: LoadContext, row: Mapping, batch: DataFrame, run_time, con
         # Nothing to apply: silver stays the version it was, unrewritten.
         register_view(spark, database, table, target_path)
     else:
-        write_version(spark, lake, database, table, upsert(target, data, keys), run_time=run_time)
+        merged = upsert(target, data, keys, repeated_keys=counted["repeated_target_keys"] > 0)
+        write_version(spark, lake, database, table, merged, run_time=run_time)
     return values
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.lake import Lake, write_version
+from stratum.lake import COMPRESSION, Lake, write_version
 from stratum.operators.audit import AUDIT_SCHEMA
 
 
@@ -23,7 +23,7 @@ def landing_write(
     Only this run's folder is replaced; other runs stay.
     """
     path = lake.landing_path(domain, classification, run_time, table)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return path
 
 
@@ -38,7 +38,7 @@ def snapshot_write(
 ) -> str:
     """Keep a run-stamped copy of what a layer wrote in this run."""
     path = lake.snapshot_path(layer, domain, classification, table, run_time)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return path
 
 

@@ -136,6 +136,25 @@ def test_conflicting_batch_leaves_silver_unchanged(spark):
     assert [(r["Layer"], r["success"]) for r in audit] == [("silver", False)]
 
 
+def test_only_rows_that_share_a_key_are_compared(spark):
+    lake = Lake(fresh_dir(spark, "lake"))
+    schema = "k int, v string"
+    # Silver holds key 3 twice; both copies take the batch row.
+    write_version(spark, lake, "silver_d_c", "t", spark.createDataFrame([(3, "a"), (3, "b"), (-1, "old")], schema))
+    ctx = jobs.LoadContext(spark, lake, "2024-01-02 06:05:00")
+    row = {"sno": 1, "table_name": "t", "database": "db", "domain": "d", "classification": "c",
+           "merge_strategy": "INC", "merge_key": "k"}
+    alone = [(k, "new") for k in range(3, 200)]
+    shared = [(1, "x"), (1, "y"), (2, "twice"), (2, "twice"), (None, "n"), (None, "n"), (None, "m")]
+    record = jobs.bronze_to_silver(ctx, row, batch=spark.createDataFrame(alone + shared, schema), conflicts="quarantine")
+    merged = alone + [(3, "new"), (-1, "old"), (2, "twice"), (None, "n"), (None, "m")]
+    assert sorted(map(tuple, spark.table("silver_d_c.t").collect()), key=repr) == sorted(merged, key=repr)
+    assert (record["Records_inserted"], record["Records_updated"]) == (len(alone) + 2, 1)
+    aside = f"{lake.root}/quarantine_silver/d/c/t/2024/01/02/0605"
+    assert sorted(map(tuple, spark.read.parquet(f"{aside}/rows").collect())) == [(1, "x"), (1, "y")]
+    assert spark.read.parquet(f"{aside}/flagged").count() == 5
+
+
 def test_versions_skip_unfinished_writes(spark, small_dir):
     lake = Lake(fresh_dir(spark, "lake"))
     orders = spark.read.parquet(f"{small_dir}/order_header.parquet")

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from stratum.operators import merge
 from stratum.operators.history import replay_history
 from stratum.operators.merge import (
     KeyConflictError,
@@ -61,6 +62,19 @@ def test_summary_counts_and_conflicts_in_one_pass(spark):
     assert merge_summary(target, again, "k").collect()[0]["conflicting_keys"] == 1
 
 
+@pytest.mark.parametrize("words", [1, merge.FILTER_WORDS])
+@pytest.mark.parametrize("key_type", ["int", "long"])
+def test_full_filter_and_other_key_types_lose_no_match(spark, monkeypatch, words, key_type):
+    monkeypatch.setattr(merge, "FILTER_WORDS", words)
+    target = spark.range(500).selectExpr("cast(id as int) as k", "'old' as v")
+    source = spark.range(400, 700).selectExpr(f"cast(id as {key_type}) as k", "'new' as v")
+    expected = sorted([(k, "old") for k in range(400)] + [(k, "new") for k in range(400, 700)])
+    assert sorted(tuple(r) for r in upsert(target, source, "k").collect()) == expected
+    assert sorted(tuple(r) for r in upsert(target, source, "k", repeated_keys=False).collect()) == expected
+    summary = merge_summary(target, source, "k", target_repeats=True).collect()[0]
+    assert tuple(summary) == (300, 200, 100, 0, 0, 0)
+
+
 def test_duplicate_matching_key_is_a_conflict(spark):
     target = spark.createDataFrame([(2, "old")], KV)
     source = spark.createDataFrame([(2, None), (2, "again")], KV)
